@@ -46,10 +46,12 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if not isinstance(v, (list, tuple, dict)) and pd.api.types.is_scalar(v) and pd.isna(v):
+        return None
     if isinstance(v, Decimal):
         return float(v)
     if hasattr(v, "isoformat"):
