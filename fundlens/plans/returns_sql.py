@@ -134,3 +134,43 @@ SELECT fund_code,
 FROM g
 WHERE fund_code NOT IN (SELECT fund_code FROM adjusted)
 """
+
+MULTI_HORIZON_RETURNS_SQL = "WITH " + _CHAIN + """,
+h AS (SELECT unnest([1, 3, 6, 12, 36]) AS months),
+mw AS (
+  SELECT rs.fund_code, rs.resolved_code, h.months, l.end_date, p.par,
+         CASE WHEN i.inception IS NOT NULL AND i.inception > CAST(l.end_date - to_months(h.months) AS DATE)
+              THEN i.inception ELSE CAST(l.end_date - to_months(h.months) AS DATE) END AS start_date
+  FROM resolved rs JOIN last_dated l ON l.code = rs.resolved_code JOIN par p ON p.code = rs.resolved_code
+  LEFT JOIN inception i ON i.code = rs.resolved_code CROSS JOIN h
+),
+m1 AS (SELECT mw.*, o.nv AS nav_s FROM mw ASOF LEFT JOIN nav_obs o ON o.code = mw.resolved_code AND mw.start_date >= o.d),
+m2 AS (SELECT m1.*, o.nv AS nav_e FROM m1 ASOF LEFT JOIN nav_obs o ON o.code = m1.resolved_code AND m1.end_date >= o.d),
+m3 AS (SELECT m2.*, f.f AS fac_s FROM m2 ASOF LEFT JOIN fac_obs f ON f.code = m2.resolved_code AND m2.start_date >= f.d),
+m4 AS (SELECT m3.*, f.f AS fac_e FROM m3 ASOF LEFT JOIN fac_obs f ON f.code = m3.resolved_code AND m3.end_date >= f.d),
+mv AS (SELECT fund_code, months, start_date, end_date, COALESCE(nav_s, par) * COALESCE(fac_s, 1.0) AS sv,
+              COALESCE(nav_e, par) * COALESCE(fac_e, 1.0) AS ev FROM m4)
+SELECT fund_code, CAST(months AS INTEGER) AS months, start_date, end_date,
+       CASE WHEN sv = 0 THEN NULL ELSE ev / sv - 1 END AS cumulative_return FROM mv
+"""
+
+FUND_RETURN_AS_OF_SQL = "WITH " + _CHAIN + """,
+codes AS (SELECT DISTINCT resolved_code AS code FROM resolved),
+pr AS (
+  SELECT c.code, p.par, DATE '2025-12-31' AS end_date,
+         CASE WHEN i.inception IS NOT NULL AND i.inception > CAST(DATE '2025-12-31' - INTERVAL 1 MONTH AS DATE)
+              THEN i.inception ELSE CAST(DATE '2025-12-31' - INTERVAL 1 MONTH AS DATE) END AS start_date
+  FROM codes c JOIN par p ON p.code = c.code LEFT JOIN inception i ON i.code = c.code
+  WHERE EXISTS (SELECT 1 FROM net_value n WHERE n.inner_code = c.code AND n.end_date IS NOT NULL
+                AND CAST(n.end_date AS DATE) <= DATE '2025-12-31')
+),
+a1 AS (SELECT pr.*, o.nv AS nav_s FROM pr ASOF LEFT JOIN nav_obs o ON o.code = pr.code AND pr.start_date >= o.d),
+a2 AS (SELECT a1.*, o.nv AS nav_e FROM a1 ASOF LEFT JOIN nav_obs o ON o.code = a1.code AND a1.end_date >= o.d),
+a3 AS (SELECT a2.*, f.f AS fac_s FROM a2 ASOF LEFT JOIN fac_obs f ON f.code = a2.code AND a2.start_date >= f.d),
+a4 AS (SELECT a3.*, f.f AS fac_e FROM a3 ASOF LEFT JOIN fac_obs f ON f.code = a3.code AND a3.end_date >= f.d),
+vals AS (SELECT code, start_date, end_date, COALESCE(nav_s, par) * COALESCE(fac_s, 1.0) AS start_value,
+                COALESCE(nav_e, par) * COALESCE(fac_e, 1.0) AS end_value FROM a4)
+SELECT rs.fund_code, v.start_date, v.end_date, v.start_value, v.end_value,
+       CASE WHEN v.start_value = 0 THEN NULL ELSE v.end_value / v.start_value - 1 END AS cumulative_return
+FROM resolved rs JOIN vals v ON v.code = rs.resolved_code
+"""
