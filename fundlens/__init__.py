@@ -13,6 +13,14 @@ Layout:
 * ``streaming``  Structured Streaming versions of the jobs that must stay current
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Task closures and Python UDFs of this package are pickled by value, so
+# executors run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from fundlens.tables import FundTables, read_fund_tables
 
 __all__ = ["FundTables", "read_fund_tables"]
