@@ -186,5 +186,5 @@ def typed_projection(df: DataFrame) -> DataFrame:
 def code_ranges(lo: int, hi: int, n: int) -> list[dict]:
     """``n`` half-open ranges ``[lo, hi)`` that together cover ``lo`` up to ``hi`` exactly once."""
     step = max(1, math.ceil((hi - lo) / n))
-    edges = [lo + i * step for i in range(n)] + [hi]
-    return [{"lo": a, "hi": b} for a, b in zip(edges[:-1], edges[1:]) if a < b] or [{"lo": lo, "hi": hi}]
+    edges = sorted({min(lo + i * step, hi) for i in range(n)} | {hi})
+    return [{"lo": a, "hi": b} for a, b in zip(edges[:-1], edges[1:])] or [{"lo": lo, "hi": hi}]
