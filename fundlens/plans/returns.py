@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import (calendar_date, guarded_return, latest_of, months_before,
                                 unpack_date, unpack_value)
+from fundlens.session import materialize
 from fundlens.tables import FundTables, read_fund_tables
 
 
@@ -174,10 +175,11 @@ def resolve_codes(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFram
          .join(inception.withColumnRenamed("code", "market_code"), "market_code", "left")
          .join(related.withColumnRenamed("code", "market_code"), "market_code", "left"))
     swap = F.col("_archived") & F.col("inception").isNull() & F.col("_linked").isNotNull()
-    return (u.where(~(swap & F.col("related_min").isNull()) | swap.isNull())
-            .select("market_code", "fund_code",
-                    F.when(swap, F.col("related_min")).otherwise(F.col("market_code")).alias("resolved_code"),
-                    F.coalesce(swap, F.lit(False)).alias("swapped")))
+    return materialize(u.where(~(swap & F.col("related_min").isNull()) | swap.isNull())
+                       .select("market_code", "fund_code",
+                               F.when(swap, F.col("related_min")).otherwise(F.col("market_code"))
+                               .alias("resolved_code"),
+                               F.coalesce(swap, F.lit(False)).alias("swapped")))
 
 
 def _resolved_code_set(resolved: DataFrame) -> DataFrame:
@@ -187,28 +189,33 @@ def _resolved_code_set(resolved: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- window and values
 
 def _code_windows(t: FundTables, codes: DataFrame, rules: ReturnRules) -> DataFrame:
-    """Per resolved code: ``code, end_date, start_date, last_key`` (first NAV pass)."""
+    """Per resolved code: ``code, end_date, start_date, inception, last_key`` (first NAV pass).
+
+    The result is small (one row per code) and read by several later steps, so
+    it is materialised once.
+    """
     dated = dated_nav(t.net_value).join(codes, "code", "left_semi")
     summary = dated.groupBy("code").agg(
         F.max("nav_date").alias("end_date"),
         F.max(latest_of(F.col("nav_date"), F.col("unit_nv"))).alias("last_key"))
     inception = code_inception(t.fund_archives)
     base = F.date_add(months_before(F.col("end_date"), rules.months), rules.offset_days)
-    return (summary.join(inception, "code", "left")
-            .select("code", "end_date", F.greatest(base, F.col("inception")).alias("start_date"), "last_key"))
+    return materialize(summary.join(inception, "code", "left")
+                       .select("code", "end_date", F.greatest(base, F.col("inception")).alias("start_date"),
+                               "inception", "last_key"))
 
 
 def fund_return_window(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFrame:
     """``fund_code, resolved_code, start_date, end_date`` of each fund with NAV history."""
     resolved = resolve_codes(t, rules)
-    windows = _code_windows(t, _resolved_code_set(resolved), rules)
+    windows = _code_windows(t, _resolved_code_set(resolved), rules).drop("inception", "last_key")
     return (resolved.join(windows.withColumnRenamed("code", "resolved_code"), "resolved_code")
             .select("fund_code", "resolved_code", "start_date", "end_date"))
 
 
 def _code_values(t: FundTables, codes: DataFrame, rules: ReturnRules) -> DataFrame:
     """Per resolved code with a window and a listing row: both ends' values and sources."""
-    windows = _code_windows(t, codes, rules).join(par_values(t.issue_listing), "code")
+    windows = materialize(_code_windows(t, codes, rules).join(par_values(t.issue_listing), "code"))
     probed = nav_as_of(dated_nav(t.net_value).where(F.col("unit_nv").isNotNull()), windows, ["start_date"])
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, ["start_date", "end_date"])
     nav_end = unpack_value(F.col("last_key")).cast("double")
@@ -303,11 +310,11 @@ def multi_horizon_returns(t: FundTables, horizons: tuple[int, ...] = (1, 3, 6, 1
     resolved = resolve_codes(t, rules)
     codes = _resolved_code_set(resolved)
     base = _code_windows(t, codes, rules).drop("start_date").join(par_values(t.issue_listing), "code")
-    base = base.join(code_inception(t.fund_archives), "code", "left")
     starts = [f"start_{h}" for h in horizons]
     for h, s in zip(horizons, starts):
         base = base.withColumn(s, F.greatest(F.date_add(months_before(F.col("end_date"), h), rules.offset_days),
                                              F.col("inception")))
+    base = materialize(base)
     probed = nav_as_of(dated_nav(t.net_value).where(F.col("unit_nv").isNotNull()), base, starts)
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, [*starts, "end_date"])
     end_value = F.coalesce(unpack_value(F.col("last_key")).cast("double"), F.col("par")) * F.col("factor_end_date")
@@ -331,11 +338,11 @@ def fund_return_as_of(t: FundTables, as_of: str, rules: ReturnRules = DEFAULT_RU
     """
     resolved = resolve_codes(t, rules)
     end = F.lit(as_of).cast("date")
-    probes = (_resolved_code_set(resolved).join(par_values(t.issue_listing), "code")
-              .join(code_inception(t.fund_archives), "code", "left")
-              .select("code", "par", end.alias("end_date"),
-                      F.greatest(F.date_add(months_before(end, rules.months), rules.offset_days),
-                                 F.col("inception")).alias("start_date")))
+    probes = materialize(_resolved_code_set(resolved).join(par_values(t.issue_listing), "code")
+                         .join(code_inception(t.fund_archives), "code", "left")
+                         .select("code", "par", end.alias("end_date"),
+                                 F.greatest(F.date_add(months_before(end, rules.months), rules.offset_days),
+                                            F.col("inception")).alias("start_date")))
     probed = nav_as_of(dated_nav(t.net_value), probes, ["start_date", "end_date"])
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, ["start_date", "end_date"])
     values = probed.where(F.col("dated_end_date").isNotNull()).select(

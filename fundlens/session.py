@@ -36,8 +36,10 @@ def build_session(app_name: str = "fundlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it. The folder
-    is registered with the SparkContext so ``DataFrame.checkpoint()`` uses it.
+    Jobs that cut lineage or keep streaming progress write below it. The
+    setting is read from the session; where it is unset (local runs), a folder
+    given to ``SparkContext.setCheckpointDir`` is used instead. The folder is
+    registered with the SparkContext so ``DataFrame.checkpoint()`` uses it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -52,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fundlens/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a small intermediate table (one row per fund or code) to the shared folder.
+
+    Used where several branches of one job read the same small table: Spark
+    would otherwise recompute it, and its NAV scan, once per branch. The
+    checkpoint also cuts the lineage, so a lost executor recomputes from here.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

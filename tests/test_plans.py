@@ -39,10 +39,12 @@ def test_flagship_scans_are_pruned_and_filtered(spark):
         assert "IsNotNull(end_date)" in scan
 
 
-def test_flagship_aggregates_nav_by_hash(spark):
+def test_flagship_reads_nav_once_per_pass_with_hash_aggregates(spark):
+    """The small per-code tables are materialised, so the final plan holds only the second NAV pass."""
     plan = _plan(returns.fund_trailing_return_job(spark, data_dir("sf0.01")))
     assert "SortAggregate" not in plan
-    assert plan.count("HashAggregate") >= 4
+    assert plan.count("net_value.parquet") == 1
+    assert "HashAggregate" in plan
 
 
 def test_windows_are_partitioned(spark):
