@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_date, unpack_value
 from fundlens.plans.returns import (DEFAULT_RULES, ReturnRules, code_inception, dated_nav, factor_observations,
                                     par_values, resolve_codes)
+from fundlens.session import materialize
 from fundlens.tables import read_fund_tables, read_table
 
 _ALL_BEFORE = Window.unboundedPreceding
@@ -71,21 +72,26 @@ def rolling_volatility(net_value: DataFrame, adjusting_factor: DataFrame, window
 
 
 def max_drawdown(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
-    """``inner_code, max_drawdown, peak_date, trough_date`` over each code's whole history."""
+    """``inner_code, max_drawdown, peak_date, trough_date`` over each code's whole history.
+
+    One per-code window pass: running peak and drawdown in date order, then
+    whole-partition aggregates locate the trough and its peak, so the series
+    is computed once.
+    """
     s = adjusted_nav_series(net_value, adjusting_factor).where(F.col("adj_nav") > 0)
     run = Window.partitionBy("inner_code").orderBy("nav_date").rowsBetween(_ALL_BEFORE, Window.currentRow)
+    whole = Window.partitionBy("inner_code")
     s = s.withColumn("_peak", F.max("adj_nav").over(run))
     s = s.withColumn("_dd", F.lit(1.0) - F.col("adj_nav") / F.col("_peak"))
-    s = s.withColumn("_max_dd", F.max("_dd").over(Window.partitionBy("inner_code")))
-    troughs = s.where((F.col("_dd") == F.col("_max_dd")) & (F.col("_max_dd") > 0))
-    trough = (troughs.groupBy("inner_code")
-              .agg(F.min_by("_peak", "nav_date").alias("_peak_value"), F.min("nav_date").alias("trough_date")))
-    s = s.join(trough, "inner_code", "left")
+    s = s.withColumn("_max_dd", F.max("_dd").over(whole))
+    at_trough = (F.col("_dd") == F.col("_max_dd")) & (F.col("_max_dd") > 0)
+    s = s.withColumn("trough_date", F.min(F.when(at_trough, F.col("nav_date"))).over(whole))
+    s = s.withColumn("_peak_value", F.min_by("_peak", F.when(at_trough, F.col("nav_date"))).over(whole))
     peak_hit = (F.col("adj_nav") == F.col("_peak_value")) & (F.col("nav_date") <= F.col("trough_date"))
     return s.groupBy("inner_code").agg(
         F.max("_max_dd").alias("max_drawdown"),
         F.min(F.when(peak_hit, F.col("nav_date"))).alias("peak_date"),
-        F.first("trough_date", ignorenulls=True).alias("trough_date"))
+        F.max("trough_date").alias("trough_date"))
 
 
 def period_end_returns(net_value: DataFrame, adjusting_factor: DataFrame, unit: str = "month") -> DataFrame:
@@ -94,16 +100,18 @@ def period_end_returns(net_value: DataFrame, adjusting_factor: DataFrame, unit:
     ``value(t)`` is the as-of NAV times the as-of factor. Periods run from the one
     after the code's first observation through the one holding its last.
     Each code contributes one row per period, built by a ``sequence`` over its
-    own span; the carry-forward is a per-code window over those rows.
+    own span; the carry-forward is a per-code window over those rows. The
+    per-period summaries are materialised because the span and the grid both
+    read them.
     """
     nav = daily_nav(net_value)
     period = F.date_trunc(unit, F.col("nav_date")).cast("date")
-    last_obs = nav.groupBy("inner_code", period.alias("period")).agg(
-        F.max(latest_of(F.col("nav_date"), F.col("unit_nv"))).alias("_obs"))
+    last_obs = materialize(nav.groupBy("inner_code", period.alias("period")).agg(
+        F.max(latest_of(F.col("nav_date"), F.col("unit_nv"))).alias("_obs")))
     factors = factor_observations(adjusting_factor).select(F.col("code").alias("inner_code"),
                                                            F.col("ex_date").alias("nav_date"), "factor")
-    last_factor = factors.groupBy("inner_code", period.alias("period")).agg(
-        F.max_by("factor", "nav_date").alias("_factor"))
+    last_factor = materialize(factors.groupBy("inner_code", period.alias("period")).agg(
+        F.max_by("factor", "nav_date").alias("_factor")))
     span = last_obs.groupBy("inner_code").agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
     f_first = last_factor.groupBy("inner_code").agg(F.min("period").alias("_f_first"))
     step = F.expr("INTERVAL 1 MONTH") if unit == "month" else F.expr("INTERVAL 1 YEAR")
@@ -132,23 +140,27 @@ def calendar_year_returns(net_value: DataFrame, adjusting_factor: DataFrame) ->
 
 
 def ex_dividend_events(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
-    """``inner_code, ex_date, factor, prev_factor, ratio, nav_before, nav_on`` per dividend event."""
+    """``inner_code, ex_date, factor, prev_factor, ratio, nav_before, nav_on`` per dividend event.
+
+    Events and daily observations share one per-code window ordered by day
+    number: a range frame ending one day back gives the NAV strictly before
+    the ex-date, one ending on the day gives the NAV on or before it.
+    """
     nav = daily_nav(net_value)
     events = factor_observations(adjusting_factor).select(F.col("code").alias("inner_code"), "ex_date", "factor")
-    both = (events.select("inner_code", F.col("ex_date").alias("_d"), "factor", F.lit(None).cast("double").alias("nav"),
-                          F.lit(0).alias("_side"))
+    both = (events.select("inner_code", F.col("ex_date").alias("_d"), "factor", F.lit(None).cast("double").alias("nav"))
             .unionByName(nav.select("inner_code", F.col("nav_date").alias("_d"),
-                                    F.lit(None).cast("double").alias("factor"), "nav", F.lit(1).alias("_side"))))
-    before = Window.partitionBy("inner_code").orderBy("_d", "_side").rowsBetween(_ALL_BEFORE, -1)
-    both = both.withColumn("nav_before", F.last("nav", ignorenulls=True).over(before))
-    ev = both.where(F.col("_side") == 0).select("inner_code", F.col("_d").alias("ex_date"), "factor", "nav_before")
-    on_day = nav.select("inner_code", F.col("nav_date").alias("ex_date"), F.col("nav").alias("_same_day"))
-    ev = ev.join(on_day, ["inner_code", "ex_date"], "left")
+                                    F.lit(None).cast("double").alias("factor"), "nav")))
+    both = both.withColumn("_day", F.datediff("_d", F.lit("1970-01-01").cast("date")))
+    by_day = Window.partitionBy("inner_code").orderBy("_day")
+    both = (both.withColumn("nav_before", F.last("nav", ignorenulls=True).over(by_day.rangeBetween(_ALL_BEFORE, -1)))
+            .withColumn("nav_on", F.last("nav", ignorenulls=True).over(by_day.rangeBetween(_ALL_BEFORE, 0))))
+    ev = both.where(F.col("factor").isNotNull()).select("inner_code", F.col("_d").alias("ex_date"), "factor",
+                                                        "nav_before", "nav_on")
     prev = F.coalesce(F.lag("factor").over(Window.partitionBy("inner_code").orderBy("ex_date")), F.lit(1.0))
     ev = ev.withColumn("prev_factor", prev)
     return ev.select("inner_code", "ex_date", "factor", "prev_factor",
-                     F.try_divide(F.col("factor"), F.col("prev_factor")).alias("ratio"), "nav_before",
-                     F.coalesce("_same_day", "nav_before").alias("nav_on"))
+                     F.try_divide(F.col("factor"), F.col("prev_factor")).alias("ratio"), "nav_before", "nav_on")
 
 
 def nav_jump_outliers(net_value: DataFrame, threshold: float = 0.2) -> DataFrame:
@@ -215,8 +227,8 @@ def rolling_month_end_returns(t, first_month_end: str = "2012-01-31", last_month
               .where(F.last_day("_first") <= hi)
               .select("inner_code", "par", "inception", F.explode(months).alias("_m"))
               .select("inner_code", "par", F.last_day("_m").alias("as_of"), "inception"))
-    probes = probes.withColumn("start_date", F.greatest(
-        F.date_add(months_before("as_of", rules.months), rules.offset_days), F.col("inception")))
+    probes = materialize(probes.withColumn("start_date", F.greatest(
+        F.date_add(months_before("as_of", rules.months), rules.offset_days), F.col("inception"))))
     points = (probes.select("inner_code", F.col("as_of").alias("_d"))
               .unionByName(probes.select("inner_code", F.col("start_date").alias("_d"))).distinct())
     nav = daily_nav(t.net_value).join(codes, "inner_code", "left_semi")
