@@ -219,12 +219,15 @@ def _code_values(t: FundTables, codes: DataFrame, rules: ReturnRules) -> DataFra
     probed = nav_as_of(dated_nav(t.net_value).where(F.col("unit_nv").isNotNull()), windows, ["start_date"])
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, ["start_date", "end_date"])
     nav_end = unpack_value(F.col("last_key")).cast("double")
-    return probed.select(
+    probed = probed.select(
         "code", "start_date", "end_date", "par",
         F.col("nav_start_date").isNull().alias("start_from_par"),
         F.col("last_key").isNull().alias("end_from_par"),
-        (F.coalesce(F.col("nav_start_date"), F.col("par")) * F.col("factor_start_date")).alias("start_value"),
-        (F.coalesce(nav_end, F.col("par")) * F.col("factor_end_date")).alias("end_value"))
+        F.coalesce(F.col("nav_start_date"), F.col("par")).alias("start_nav"),
+        F.coalesce(nav_end, F.col("par")).alias("end_nav"),
+        F.col("factor_start_date").alias("start_factor"), F.col("factor_end_date").alias("end_factor"))
+    return (probed.withColumn("start_value", F.col("start_nav") * F.col("start_factor"))
+            .withColumn("end_value", F.col("end_nav") * F.col("end_factor")))
 
 
 def _fund_values(t: FundTables, rules: ReturnRules) -> DataFrame:
@@ -252,6 +255,20 @@ def fund_trailing_return(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> D
         "cumulative_return", guarded_return("end_value", "start_value"))
 
 
+def fund_return_attribution(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFrame:
+    """``fund_code, nav_return, dividend_return, cumulative_return``: where each fund's return came from.
+
+    ``nav_return`` is the change of the unit NAV (or par) over the window;
+    ``dividend_return`` the change of the adjustment factor, i.e. what
+    distributions added. ``(1 + nav_return) * (1 + dividend_return) - 1`` is the
+    cumulative return up to rounding.
+    """
+    v = _fund_values(t, rules)
+    return v.select("fund_code", guarded_return("end_nav", "start_nav").alias("nav_return"),
+                    guarded_return("end_factor", "start_factor").alias("dividend_return"),
+                    guarded_return("end_value", "start_value").alias("cumulative_return"))
+
+
 def par_fallback_audit(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFrame:
     """``fund_code, side, par``: window ends whose NAV came from the par value."""
     v = _fund_values(t, rules)
@@ -376,6 +393,10 @@ def fund_trailing_return_job(spark, root: str) -> DataFrame:
     return fund_trailing_return(read_fund_tables(spark, root))
 
 
+def fund_return_attribution_job(spark, root: str) -> DataFrame:
+    return fund_return_attribution(read_fund_tables(spark, root))
+
+
 def par_fallback_audit_job(spark, root: str) -> DataFrame:
     return par_fallback_audit(read_fund_tables(spark, root))
 

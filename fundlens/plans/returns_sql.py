@@ -72,6 +72,8 @@ s4 AS (SELECT s3.*, f.f AS fac_e FROM s3 ASOF LEFT JOIN fac_obs f
        ON f.code = s3.resolved_code AND s3.end_date >= f.d),
 adjusted AS (
   SELECT fund_code, resolved_code, start_date, end_date,
+         COALESCE(nav_s, par) AS start_nav, COALESCE(nav_e, par) AS end_nav,
+         COALESCE(fac_s, 1.0) AS start_factor, COALESCE(fac_e, 1.0) AS end_factor,
          COALESCE(nav_s, par) * COALESCE(fac_s, 1.0) AS start_value,
          COALESCE(nav_e, par) * COALESCE(fac_e, 1.0) AS end_value,
          nav_s IS NULL AS start_from_par, nav_e IS NULL AS end_from_par, par
@@ -174,3 +176,11 @@ SELECT rs.fund_code, v.start_date, v.end_date, v.start_value, v.end_value,
        CASE WHEN v.start_value = 0 THEN NULL ELSE v.end_value / v.start_value - 1 END AS cumulative_return
 FROM resolved rs JOIN vals v ON v.code = rs.resolved_code
 """
+
+FUND_RETURN_ATTRIBUTION_SQL = "WITH " + _CHAIN + """
+SELECT fund_code,
+       CASE WHEN start_nav = 0 THEN NULL ELSE end_nav / start_nav - 1 END AS nav_return,
+       CASE WHEN start_factor = 0 THEN NULL ELSE end_factor / start_factor - 1 END AS dividend_return,
+       CASE WHEN start_value = 0 THEN NULL ELSE end_value / start_value - 1 END AS cumulative_return
+FROM adjusted
+"""

@@ -14,6 +14,7 @@ from fundlens.operators.aggregates import global_mean, two_level_aggregate
 from fundlens.operators.asof import argmax_by_key, asof_join, latest_per_key
 from fundlens.operators.graph import connected_components, follow_links
 from fundlens.operators.sketches import distinct_count_per_group, heavy_keys
+from fundlens.sources.local import local_source
 
 BASE = dt.datetime(2016, 1, 30)
 
@@ -70,7 +71,8 @@ def test_argmax_by_key_cutoff_and_ties(spark):
 
 
 def test_global_mean_demo_and_empty(spark):
-    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, 5]], "value int")
+    df = local_source(spark, [(v,) for v in [1, 2, 3, 4, 5]], "value int", slices=3)
+    assert df.rdd.getNumPartitions() == 3
     r = global_mean(df, "value").collect()[0]
     assert (int(r["total"]), r["n"], r["mean"]) == (15, 5, 3.0)
     r = global_mean(df.where("value > 10"), "value").collect()[0]
@@ -82,7 +84,7 @@ def test_global_mean_demo_and_empty(spark):
                                                ([0] * 6, {1: 200, 2: 5})])
 def test_two_level_aggregate_demo(spark, buckets, expected):
     pairs = [(1, 3), (1, 200), (1, 100), (2, 3), (2, 4), (2, 5)]
-    df = spark.createDataFrame([(k, v, b) for (k, v), b in zip(pairs, buckets)], "key int, value int, bucket int")
+    df = local_source(spark, [(k, v, b) for (k, v), b in zip(pairs, buckets)], "key int, value int, bucket int")
     for parts in (1, 4):
         out = two_level_aggregate(df.repartition(parts), ["key"], "bucket", "value", 4).collect()
         assert {r["key"]: r["total"] for r in out} == expected
