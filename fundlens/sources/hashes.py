@@ -1,25 +1,25 @@
 """Key-value hash sinks: upsert string fields of one named hash.
 
 :func:`write_hash` first checks that no field repeats (a repeated field would
-make retried tasks race), then each task opens one client and sends its rows
-in batches. Writes are upserts: fields of this run are overwritten, other
-fields are never touched or deleted, so a retried task or a rerun after an
-interrupted write converges to the same hash.
-
-Two stores implement the protocol:
-
-* :class:`RedisHashStore` sends ``HSET`` batches to a Redis server; the client
-  library is imported only when a task opens it, and host, port, password and
-  database number come from ``spark.fundlens.hash.*`` configuration.
-* :class:`FolderHashStore` keeps a hash as JSON-lines files in a shared folder,
-  one file per batch written atomically, later files winning. It needs no
-  server, which suits development and tests.
+make retried tasks race), then hands the pairs to a store. Writes are upserts:
+fields of this run are overwritten, other fields are never touched or deleted,
+so a retried task or a rerun after an interrupted write converges to the same
+hash.
+
+Two stores implement :class:`HashStore`:
+
+* :class:`RedisHashStore` sends ``HSET`` batches to a Redis server, one client
+  per task; the client library is imported only inside tasks, and host, port,
+  password and database number come from ``spark.fundlens.hash.*``.
+* :class:`FolderHashStore` keeps a hash as versions below a shared folder: each
+  upsert is one Spark write of a new ``v=<version>`` folder (committed by
+  Spark's file commit protocol, so a failed write leaves no partial version),
+  and a field's value is the one of its latest version. It needs no server and
+  works on any file system Spark can write to.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -28,19 +28,24 @@ from typing import Iterable, Iterator, Protocol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CONF_PREFIX = "spark.fundlens.hash."
-
+from fundlens.sources.files import path_exists
 
-class HashClient(Protocol):
-    def upsert(self, name: str, fields: dict[str, str]) -> None: ...
-
-    def close(self) -> None: ...
+CONF_PREFIX = "spark.fundlens.hash."
 
 
 class HashStore(Protocol):
-    """Serialisable description of a store; ``open()`` runs inside a task."""
+    def write(self, pairs: DataFrame, name: str, batch_size: int) -> None: ...
 
-    def open(self) -> HashClient: ...
+
+def _batches(rows: Iterable, size: int) -> Iterator[dict[str, str]]:
+    batch: dict[str, str] = {}
+    for row in rows:
+        batch[row[0]] = row[1]
+        if len(batch) >= size:
+            yield batch
+            batch = {}
+    if batch:
+        yield batch
 
 
 @dataclass(frozen=True)
@@ -59,65 +64,45 @@ class RedisHashStore:
                    password=spark.conf.get(CONF_PREFIX + "password", None),
                    db=int(spark.conf.get(CONF_PREFIX + "db", "0")))
 
-    def open(self) -> "_RedisClient":
-        import redis
-
-        return _RedisClient(redis.Redis(host=self.host, port=self.port, password=self.password, db=self.db))
-
+    def write(self, pairs: DataFrame, name: str, batch_size: int) -> None:
+        settings = (self.host, self.port, self.password, self.db)
 
-class _RedisClient:
-    def __init__(self, client):
-        self._client = client
+        def send(rows):
+            import redis
 
-    def upsert(self, name: str, fields: dict[str, str]) -> None:
-        pipe = self._client.pipeline(transaction=False)
-        pipe.hset(name, mapping=fields)
-        pipe.execute()
+            client = redis.Redis(host=settings[0], port=settings[1], password=settings[2], db=settings[3])
+            try:
+                for batch in _batches(rows, batch_size):
+                    pipe = client.pipeline(transaction=False)
+                    pipe.hset(name, mapping=batch)
+                    pipe.execute()
+            finally:
+                client.close()
 
-    def close(self) -> None:
-        self._client.close()
+        pairs.foreachPartition(send)
 
 
 @dataclass(frozen=True)
 class FolderHashStore:
-    """Hashes kept as JSON-lines batch files below ``root`` (a folder every task can reach)."""
+    """Hashes kept as committed versions below ``root``, a folder every executor can reach."""
 
     root: str
 
-    def open(self) -> "_FolderClient":
-        return _FolderClient(self.root)
-
     def hash_folder(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-
-class _FolderClient:
-    def __init__(self, root: str):
-        self._root = root
-
-    def upsert(self, name: str, fields: dict[str, str]) -> None:
-        folder = os.path.join(self._root, name)
-        os.makedirs(folder, exist_ok=True)
-        stem = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        tmp = os.path.join(folder, f".{stem}.tmp")
-        with open(tmp, "w", encoding="utf-8") as out:
-            for key, value in fields.items():
-                out.write(json.dumps({"field": key, "value": value}, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(folder, f"{stem}.jsonl"))
+        return f"{self.root.rstrip('/')}/{name}"
 
-    def close(self) -> None:
-        pass
+    def write(self, pairs: DataFrame, name: str, batch_size: int = 0) -> None:
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        pairs.write.mode("errorifexists").json(f"{self.hash_folder(name)}/v={version}")
 
-
-def _batches(rows: Iterable, size: int) -> Iterator[dict[str, str]]:
-    batch: dict[str, str] = {}
-    for row in rows:
-        batch[row[0]] = row[1]
-        if len(batch) >= size:
-            yield batch
-            batch = {}
-    if batch:
-        yield batch
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """``field, value``: each field's value from its latest version (empty when none)."""
+        folder = self.hash_folder(name)
+        if not path_exists(spark, folder):
+            return spark.createDataFrame([], "field string, value string")
+        raw = spark.read.schema("field string, value string, v string").json(folder)
+        w = Window.partitionBy("field").orderBy(F.col("v").desc())
+        return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("field", "value")
 
 
 def check_unique_fields(pairs: DataFrame, field_col: str = "field") -> None:
@@ -133,27 +118,14 @@ def write_hash(pairs: DataFrame, name: str, store: HashStore, field_col: str = "
                value_col: str = "value", batch_size: int = 500) -> None:
     """Upsert ``(field, value)`` string pairs into the hash ``name``.
 
-    The pairs are checked for repeated fields before anything is written; each
-    task then opens one client and upserts its rows ``batch_size`` at a time.
+    The pairs are checked for repeated fields before anything is written; the
+    store then upserts them (a Redis store ``batch_size`` fields per command).
     """
     check_unique_fields(pairs, field_col)
-    rows = pairs.select(F.col(field_col).cast("string"), F.col(value_col).cast("string"))
-
-    def send(partition):
-        client = store.open()
-        try:
-            for batch in _batches(partition, batch_size):
-                client.upsert(name, batch)
-        finally:
-            client.close()
-
-    rows.foreachPartition(send)
+    rows = pairs.select(F.col(field_col).cast("string").alias("field"), F.col(value_col).cast("string").alias("value"))
+    store.write(rows, name, batch_size)
 
 
 def read_folder_hash(spark: SparkSession, store: FolderHashStore, name: str) -> DataFrame:
-    """``field, value`` of a folder-kept hash: each field's value from its latest batch file."""
-    path = store.hash_folder(name)
-    raw = (spark.read.schema("field string, value string").json(os.path.join(path, "*.jsonl"))
-           .withColumn("_file", F.col("_metadata.file_path")))
-    w = Window.partitionBy("field").orderBy(F.col("_file").desc())
-    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("field", "value")
+    """``field, value`` of a folder-kept hash."""
+    return store.read(spark, name)

@@ -177,6 +177,31 @@ def read_table_split(spark: SparkSession, conn: JdbcConnection, table: str, colu
     return _lower_names(reader.load(), lowercase_names)
 
 
+def read_where_split(spark: SparkSession, conn: JdbcConnection, table: str, condition: str | None, column: str,
+                     num_partitions: int, schema: str | None = None, fetch_size: int | None = None,
+                     lowercase_names: bool = False) -> DataFrame:
+    """Rows of ``table`` matching ``condition``, read in parallel by ranges of ``column``.
+
+    One task per range ``[lo, hi)`` of the column's values plus one for its
+    NULLs; the predicates never overlap, so every row is read exactly once.
+    """
+    where = f"({condition})" if condition else "1 = 1"
+    bounds = read_query(spark, conn, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {where}"
+                        ).collect()[0]
+    predicates = [f"{where} AND {column} IS NULL"]
+    if bounds[0] is not None:
+        predicates += [f"{where} AND {column} >= {sql_literal(r['lo'])} AND {column} < {sql_literal(r['hi'])}"
+                       for r in code_ranges(int(bounds[0]), int(bounds[1]) + 1, num_partitions)]
+    opts = conn.options()
+    url = opts.pop("url")
+    size = default_fetch_size(conn.url, fetch_size)
+    if size is not None:
+        opts["fetchsize"] = str(size)
+    if schema:
+        opts["customSchema"] = schema
+    return _lower_names(spark.read.jdbc(url, table, predicates=predicates, properties=opts), lowercase_names)
+
+
 def typed_projection(df: DataFrame) -> DataFrame:
     """The NAV scan shaped as ``id, inner_code, nav_date, nav``: calendar date and double value."""
     return df.select("id", "inner_code", F.to_date("end_date").alias("nav_date"),

@@ -9,7 +9,9 @@ from decimal import Decimal
 import pytest
 
 from fundlens.sources.jdbc import (MYSQL_STREAMING_FETCH_SIZE, JdbcConnection, code_ranges, default_fetch_size,
-                                   read_partitioned, read_query, read_table_split, render_template, sql_literal)
+                                   read_partitioned, read_query, read_table_split, read_where_split,
+                                   render_template, sql_literal)
+from fundlens.sources.landing import extract_increment, read_landing
 
 
 def test_literals_are_typed_and_escaped():
@@ -95,3 +97,21 @@ def test_split_scan_reads_every_row_once(spark, derby):
     out = read_table_split(spark, conn, "NAV", "INNER_CODE", 4, schema="UNIT_NV decimal(18,4)")
     assert out.rdd.getNumPartitions() == 4
     assert _sorted(out) == _sorted(df)
+
+
+def test_where_split_reads_matching_rows_once(spark, derby):
+    conn, df = derby
+    out = read_where_split(spark, conn, "NAV", "ID > 3", "INNER_CODE", 3)
+    assert out.rdd.getNumPartitions() >= 2
+    assert _sorted(out) == _sorted(df.where("ID > 3"))
+
+
+def test_incremental_extract_lands_each_row_once(spark, derby):
+    import tempfile
+
+    conn, df = derby
+    landing = tempfile.mkdtemp(prefix="landing-") + "/nav"
+    first = extract_increment(spark, conn, "NAV", "END_DATE", landing, split_column="INNER_CODE", num_partitions=3)
+    assert first == df.count()
+    assert extract_increment(spark, conn, "NAV", "END_DATE", landing, split_column="INNER_CODE") == 0
+    assert _sorted(read_landing(spark, landing).select("id", "inner_code", "end_date", "unit_nv")) == _sorted(df)
