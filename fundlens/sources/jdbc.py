@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.tables import FUND_SOURCES, SOURCE_SCHEMAS, FundTables
+
 CONF_PREFIX = "spark.fundlens.jdbc."
 # MySQL's driver streams rows one at a time only with this fetch size.
 MYSQL_STREAMING_FETCH_SIZE = -2147483648
@@ -74,8 +76,11 @@ def default_fetch_size(url: str, fetch_size: int | None = None) -> int | None:
     return None
 
 
-def _reader(spark: SparkSession, conn: JdbcConnection, schema: str | None, fetch_size: int | None):
+def _reader(spark: SparkSession, conn: JdbcConnection, schema: str | None, fetch_size: int | None,
+            push_down: bool = True):
     reader = spark.read.format("jdbc").options(**conn.options())
+    if not push_down:
+        reader = reader.option("pushDownPredicate", "false")
     size = default_fetch_size(conn.url, fetch_size)
     if size is not None:
         reader = reader.option("fetchsize", str(size))
@@ -162,15 +167,17 @@ def read_partitioned(spark: SparkSession, conn: JdbcConnection, template: str, p
 
 def read_table_split(spark: SparkSession, conn: JdbcConnection, table: str, column: str, num_partitions: int,
                      schema: str | None = None, fetch_size: int | None = None,
-                     lowercase_names: bool = False) -> DataFrame:
+                     lowercase_names: bool = False, push_down: bool = True) -> DataFrame:
     """A whole table read in ``num_partitions`` non-overlapping ranges of ``column``.
 
     The range bounds come from one ``min``/``max`` query. Spark's ranges are
     half-open strides whose first and last are open-ended and the first also
-    takes NULLs, so every row is read exactly once.
+    takes NULLs, so every row is read exactly once. ``push_down=False`` keeps
+    later filters in Spark, for databases that cannot compare some column
+    types (Derby's CLOB strings, for one).
     """
     bounds = read_query(spark, conn, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").collect()[0]
-    reader = _reader(spark, conn, schema, fetch_size).option("dbtable", table)
+    reader = _reader(spark, conn, schema, fetch_size, push_down).option("dbtable", table)
     if bounds[0] is not None and bounds[1] is not None and num_partitions > 1 and bounds[1] > bounds[0]:
         reader = (reader.option("partitionColumn", column).option("lowerBound", str(int(bounds[0])))
                   .option("upperBound", str(int(bounds[1]) + 1)).option("numPartitions", str(num_partitions)))
@@ -202,6 +209,23 @@ def read_where_split(spark: SparkSession, conn: JdbcConnection, table: str, cond
     return _lower_names(spark.read.jdbc(url, table, predicates=predicates, properties=opts), lowercase_names)
 
 
+def read_fund_tables_jdbc(spark: SparkSession, conn: JdbcConnection, num_partitions: int = 8,
+                          name_case=str.upper, push_down: bool = True) -> FundTables:
+    """The eight fund source tables read from the vendor database.
+
+    Each table is read whole with its declared column types, split into
+    ``num_partitions`` non-overlapping ranges of ``inner_code``; column names
+    come back lower-case. ``name_case`` maps names to the database's identifier
+    case. The result feeds the same jobs as the Parquet tables.
+    """
+    frames = {}
+    for table in FUND_SOURCES:
+        df = read_table_split(spark, conn, name_case(table), name_case("inner_code"), num_partitions,
+                              schema=SOURCE_SCHEMAS[table], lowercase_names=True, push_down=push_down)
+        frames[table] = df.select(*[c.split()[0] for c in SOURCE_SCHEMAS[table].split(", ")])
+    return FundTables(**frames)
+
+
 def typed_projection(df: DataFrame) -> DataFrame:
     """The NAV scan shaped as ``id, inner_code, nav_date, nav``: calendar date and double value."""
     return df.select("id", "inner_code", F.to_date("end_date").alias("nav_date"),

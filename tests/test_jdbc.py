@@ -115,3 +115,32 @@ def test_incremental_extract_lands_each_row_once(spark, derby):
     assert first == df.count()
     assert extract_increment(spark, conn, "NAV", "END_DATE", landing, split_column="INNER_CODE") == 0
     assert _sorted(read_landing(spark, landing).select("id", "inner_code", "end_date", "unit_nv")) == _sorted(df)
+
+
+def test_publish_from_database_equals_publish_from_frames(spark):
+    import tempfile
+
+    from fundlens.plans.publish import publish_returns
+    from fundlens.sources.hashes import FolderHashStore
+    from fundlens.sources.jdbc import read_fund_tables_jdbc
+    from fundlens.tables import FUND_SOURCES
+    from tests.frames import tables
+    from tests.test_returns_golden import _rows
+
+    frames = tables(spark, **_rows())
+    conn = JdbcConnection(url=f"jdbc:derby:memory:g{uuid.uuid4().hex[:10]};create=true",
+                          driver="org.apache.derby.jdbc.EmbeddedDriver")
+    for name in FUND_SOURCES:
+        df = getattr(frames, name)
+        (df.toDF(*[c.upper() for c in df.columns]).write.format("jdbc").options(**conn.options())
+         .option("dbtable", name.upper()).mode("overwrite").save())
+    # Derby stores strings as CLOB, which it cannot compare in pushed-down filters.
+    from_db = read_fund_tables_jdbc(spark, conn, num_partitions=3, push_down=False)
+    for name in FUND_SOURCES:
+        got = [(f.name, f.dataType.simpleString()) for f in getattr(from_db, name).schema]
+        assert got == [(f.name, f.dataType.simpleString()) for f in getattr(frames, name).schema], name
+    root = tempfile.mkdtemp(prefix="publish-")
+    a, b = FolderHashStore(root + "/a"), FolderHashStore(root + "/b")
+    publish_returns(from_db, a, "h")
+    publish_returns(frames, b, "h")
+    assert {tuple(r) for r in a.read(spark, "h").collect()} == {tuple(r) for r in b.read(spark, "h").collect()}

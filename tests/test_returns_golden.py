@@ -161,3 +161,17 @@ def test_odd_rows(spark):
     assert out[9002]["resolved_code"] == 5
     assert out[9002]["cumulative_return"] == pytest.approx(1.0)
     assert len(out) == 2
+
+
+def test_partitioning_and_row_order_never_change_the_result(spark, golden, result):
+    from pyspark.sql import functions as F
+
+    from fundlens.tables import FUND_SOURCES
+
+    shuffled = golden.replace(**{name: getattr(golden, name).orderBy(F.rand(seed=11)).repartition(5)
+                                 for name in FUND_SOURCES})
+    doubled = golden.replace(net_value=golden.net_value.unionByName(golden.net_value),
+                             adjusting_factor=golden.adjusting_factor.unionByName(golden.adjusting_factor))
+    for variant in (shuffled, doubled):
+        got = {r["fund_code"]: r["cumulative_return"] for r in fund_trailing_return(variant).collect()}
+        assert got == {k: v["cumulative_return"] for k, v in result.items()}
