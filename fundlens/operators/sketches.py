@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
+
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """``key, rows``: keys carrying more than ``share`` of all rows (repeats count).
 
     Counting per key is a hash aggregate whose partial step leaves one row per
-    key and task, so it costs no more than a sketch and its counts are exact;
-    the total is a scalar subquery evaluated once.
+    key and task, so it costs no more than a sketch and its counts are exact.
+    The per-key counts are materialised and the total is summed from them, so
+    the input is read once.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.select(F.sum("rows")).scalar()
     return counts.where(F.col("rows") > F.lit(share) * total)
 
 
@@ -25,9 +28,10 @@ def distinct_count_per_group(df: DataFrame, group: str, key: str, rsd: float = 0
     A HyperLogLog++ estimate (relative error ``rsd``) is computed for every
     group in one hash aggregate. Groups whose estimate is below
     ``exact_below`` are then counted exactly from their distinct pairs, so
-    small counts are exact while large groups never shuffle their keys.
+    small counts are exact while large groups never shuffle their keys. The
+    per-group estimates are materialised, since both steps read them.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(key, rsd).alias("_est"))
+    est = materialize(df.groupBy(group).agg(F.approx_count_distinct(key, rsd).alias("_est")))
     small = est.where(F.col("_est") < exact_below).select(group)
     exact = (df.join(small, group, "left_semi").select(group, key).distinct()
              .groupBy(group).agg(F.count(key).alias("_exact")))

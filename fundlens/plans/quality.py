@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import calendar_date, normalize_text
 from fundlens.sources.files import write_table
-from fundlens.session import new_run_folder
+from fundlens.session import materialize, new_run_folder
 from fundlens.tables import SOURCE_SCHEMAS, read_table
 
 NAV_COLUMNS = [c.split()[0] for c in SOURCE_SCHEMAS["net_value"].split(", ")]
@@ -101,14 +101,18 @@ def late_arrival_report(net_value: DataFrame, max_delay_days: int = 7) -> DataFr
 def stale_nav_funds(fund_archives: DataFrame, net_value: DataFrame, max_age_days: int = 10) -> DataFrame:
     """``inner_code, last_date, days_stale`` for archive codes whose NAV is older than allowed.
 
-    ``as_of``, the newest NAV date of the table, is a scalar subquery that Spark
-    evaluates once and hands to every task.
+    One NAV pass gives each code's latest dated and latest valued date; that
+    per-code table is small and materialised, and ``as_of`` (the newest NAV date
+    of the table) is a scalar subquery over it.
     """
-    as_of = net_value.where(F.col("end_date").isNotNull()).select(F.max(calendar_date("end_date"))).scalar()
-    last = (net_value.where(F.col("end_date").isNotNull() & F.col("unit_nv").isNotNull())
-            .groupBy("inner_code").agg(F.max(calendar_date("end_date")).alias("last_date")))
-    codes = fund_archives.select("inner_code").distinct().join(last, "inner_code", "left")
-    codes = codes.withColumn("_as_of", as_of)
+    per_code = materialize(
+        net_value.where(F.col("end_date").isNotNull()).groupBy("inner_code").agg(
+            F.max(calendar_date("end_date")).alias("_dated"),
+            F.max(F.when(F.col("unit_nv").isNotNull(), calendar_date("end_date"))).alias("last_date")))
+    as_of = per_code.select(F.max("_dated")).scalar()
+    codes = (fund_archives.select("inner_code").distinct()
+             .join(per_code.select("inner_code", "last_date"), "inner_code", "left")
+             .withColumn("_as_of", as_of))
     stale = F.col("last_date").isNull() | (F.datediff("_as_of", "last_date") > max_age_days)
     return codes.where(stale).select("inner_code", "last_date",
                                      F.datediff("_as_of", "last_date").alias("days_stale"))
