@@ -35,14 +35,15 @@ def _brute(probes, obs):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(obs=obs_strategy, probes=probe_strategy, bucket=st.sampled_from(["day", "month", "year"]))
-def test_asof_join_equals_brute_force(spark, obs, probes, bucket):
+@given(obs=obs_strategy, probes=probe_strategy,
+       buckets=st.sampled_from([("month", "day"), ("year", "month", "day", "hour"), ("day",), ("year",)]))
+def test_asof_join_equals_brute_force(spark, obs, probes, buckets):
     obs_rows = [(k, BASE + dt.timedelta(hours=h), v) for k, h, v in obs]
     probe_rows = [(i, k, h) for i, (k, h) in enumerate(probes)]
     o = spark.createDataFrame(obs_rows, "k bigint, t timestamp_ntz, v decimal(18,4)").repartition(3)
     p = spark.createDataFrame([(i, k, BASE + dt.timedelta(hours=h)) for i, k, h in probe_rows],
                               "pid int, k bigint, pt timestamp_ntz")
-    got = asof_join(p, o, "k", "pt", "t", "v", bucket=bucket).select("pid", "matched_time", "matched_value")
+    got = asof_join(p, o, "k", "pt", "t", "v", buckets=buckets).select("pid", "matched_time", "matched_value")
     got = sorted([tuple(r) for r in got.collect()], key=lambda r: r[0])
     assert got == _brute(probe_rows, obs_rows)
 
