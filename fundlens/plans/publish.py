@@ -17,6 +17,7 @@ from fundlens.session import checkpoint_root, new_run_folder
 from fundlens.sources.files import overwrite_partitions, write_pairs_text, write_text_lines
 from fundlens.sources.hashes import (CONF_PREFIX, FolderHashStore, RedisHashStore, read_folder_hash,
                                      write_hash)
+from fundlens.sources.jdbc import JdbcConnection, read_fund_tables_jdbc
 from fundlens.sources.landing import last_applied_mark, merge_batch
 from fundlens.tables import FundTables, read_fund_tables, read_table
 
@@ -42,6 +43,20 @@ def publish_returns(t: FundTables, store, name: str = DEFAULT_HASH_NAME,
     return pairs
 
 
+def publish_from_database(spark: SparkSession, name: str = DEFAULT_HASH_NAME, conn: JdbcConnection | None = None,
+                          store=None, num_partitions: int = 8, push_down: bool = True) -> DataFrame:
+    """The nightly job end to end: vendor database in, trailing returns out to the named hash.
+
+    The connection and the hash store default to the Spark configuration
+    (``spark.fundlens.jdbc.*`` and ``spark.fundlens.hash.*``); no setting or
+    secret lives in code. Returns the published pairs.
+    """
+    conn = conn or JdbcConnection.from_conf(spark)
+    store = store or hash_store_from_conf(spark, name)
+    tables = read_fund_tables_jdbc(spark, conn, num_partitions=num_partitions, push_down=push_down)
+    return publish_returns(tables, store, name)
+
+
 def hash_store_from_conf(spark: SparkSession, name: str):
     """Redis when ``spark.fundlens.hash.host`` is set, else a folder store.
 

@@ -136,11 +136,12 @@ def test_publish_from_database_equals_publish_from_frames(spark):
          .option("dbtable", name.upper()).mode("overwrite").save())
     # Derby stores strings as CLOB, which it cannot compare in pushed-down filters.
     from_db = read_fund_tables_jdbc(spark, conn, num_partitions=3, push_down=False)
+    from fundlens.plans.publish import publish_from_database
     for name in FUND_SOURCES:
         got = [(f.name, f.dataType.simpleString()) for f in getattr(from_db, name).schema]
         assert got == [(f.name, f.dataType.simpleString()) for f in getattr(frames, name).schema], name
     root = tempfile.mkdtemp(prefix="publish-")
     a, b = FolderHashStore(root + "/a"), FolderHashStore(root + "/b")
-    publish_returns(from_db, a, "h")
+    publish_from_database(spark, "h", conn=conn, store=a, num_partitions=3, push_down=False)
     publish_returns(frames, b, "h")
     assert {tuple(r) for r in a.read(spark, "h").collect()} == {tuple(r) for r in b.read(spark, "h").collect()}
