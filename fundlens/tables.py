@@ -39,8 +39,16 @@ FUND_SOURCES = ("fund_basic", "security_main", "fund_archives", "fund_attach", "
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table ``{root}/{name}.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one table ``{root}/{name}.parquet`` (a file or a folder of files).
+
+    Known source tables are read with their declared column types, which skips
+    Parquet schema inference (a Spark job per table) and fails loudly if a
+    delivery changes a type.
+    """
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
