@@ -31,8 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions import (calendar_date, guarded_return, latest_of, months_before,
-                                unpack_date, unpack_value)
+from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_value
 from fundlens.session import materialize
 from fundlens.tables import FundTables, read_fund_tables
 

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_date, unpack_value
+from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_value
 from fundlens.plans.returns import (DEFAULT_RULES, ReturnRules, code_inception, dated_nav, factor_observations,
                                     par_values, resolve_codes)
 from fundlens.session import materialize
