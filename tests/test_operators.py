@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.operators.aggregates import global_mean, two_level_aggregate
 from fundlens.operators.asof import argmax_by_key, asof_join, latest_per_key
 from fundlens.operators.graph import connected_components, follow_links
+from fundlens.operators.ranking import rank_within_groups
 from fundlens.operators.sketches import distinct_count_per_group, heavy_keys
 from fundlens.sources.local import local_source
 
@@ -111,3 +112,17 @@ def test_heavy_keys_and_distinct_counts(spark):
     assert {r["k"]: r["rows"] for r in heavy_keys(df, "k", 0.1).collect()} == {1: 50}
     counts = {r["g"]: r["n_distinct"] for r in distinct_count_per_group(df, "g", "k").collect()}
     assert counts == {"a": 1, "b": 1, "c": 47}
+
+
+def test_rank_within_groups_equals_competition_rank(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 300))) for _ in range(2000)] + [("b", 1.0)] * 5 + [("c", None), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted((r["g"], r["v"], r["rank"], r["group_size"]) for r in rank_within_groups(df, "g", "v", 16).collect())
+    expected = []
+    for g in ("a", "b", "c"):
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        expected += [(g, v, 1 + sum(1 for w in vals if w > v), len(vals)) for v in vals]
+    assert got == sorted(expected)
