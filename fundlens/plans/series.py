@@ -242,9 +242,9 @@ def rolling_month_end_returns(t, first_month_end: str = "2012-01-31", last_month
          .unionByName(points.select("inner_code", "_d", F.lit(None).cast("double").alias("nav"),
                                     F.lit(None).cast("double").alias("_f"), F.lit(1).alias("_side"))))
     w = Window.partitionBy("inner_code").orderBy("_d", "_side").rowsBetween(_ALL_BEFORE, Window.currentRow)
-    u = (u.withColumn("_nav", F.last("nav", ignorenulls=True).over(w))
-         .withColumn("_fac", F.coalesce(F.last("_f", ignorenulls=True).over(w), F.lit(1.0)))
-         .where(F.col("_side") == 1).select("inner_code", "_d", "_nav", "_fac"))
+    u = materialize(u.withColumn("_nav", F.last("nav", ignorenulls=True).over(w))
+                    .withColumn("_fac", F.coalesce(F.last("_f", ignorenulls=True).over(w), F.lit(1.0)))
+                    .where(F.col("_side") == 1).select("inner_code", "_d", "_nav", "_fac"))
     at_end = u.select("inner_code", F.col("_d").alias("as_of"), F.col("_nav").alias("_nav_e"),
                       F.col("_fac").alias("_fac_e"))
     at_start = u.select("inner_code", F.col("_d").alias("start_date"), F.col("_nav").alias("_nav_s"),
