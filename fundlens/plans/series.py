@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_value
@@ -71,12 +71,12 @@ def rolling_volatility(net_value: DataFrame, adjusting_factor: DataFrame, window
     return r.where(F.col("_n") >= window).select("inner_code", "nav_date", vol.alias("vol"))
 
 
-def max_drawdown(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
-    """``inner_code, max_drawdown, peak_date, trough_date`` over each code's whole history.
+def _drawdown_rows(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
+    """Adjusted series with running peak, drawdown, and each code's trough and its peak value.
 
     One per-code window pass: running peak and drawdown in date order, then
-    whole-partition aggregates locate the trough and its peak, so the series
-    is computed once.
+    whole-partition aggregates locate the trough (earliest date of the largest
+    drawdown) and the peak value it fell from.
     """
     s = adjusted_nav_series(net_value, adjusting_factor).where(F.col("adj_nav") > 0)
     run = Window.partitionBy("inner_code").orderBy("nav_date").rowsBetween(_ALL_BEFORE, Window.currentRow)
@@ -86,14 +86,40 @@ def max_drawdown(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame
     s = s.withColumn("_max_dd", F.max("_dd").over(whole))
     at_trough = (F.col("_dd") == F.col("_max_dd")) & (F.col("_max_dd") > 0)
     s = s.withColumn("trough_date", F.min(F.when(at_trough, F.col("nav_date"))).over(whole))
-    s = s.withColumn("_peak_value", F.min_by("_peak", F.when(at_trough, F.col("nav_date"))).over(whole))
+    return s.withColumn("_peak_value", F.min_by("_peak", F.when(at_trough, F.col("nav_date"))).over(whole))
+
+
+def _peak_date() -> Column:
     peak_hit = (F.col("adj_nav") == F.col("_peak_value")) & (F.col("nav_date") <= F.col("trough_date"))
+    return F.min(F.when(peak_hit, F.col("nav_date")))
+
+
+def max_drawdown(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
+    """``inner_code, max_drawdown, peak_date, trough_date`` over each code's whole history.
+
+    The series is computed once; both dates are NULL when the series never falls.
+    """
+    s = _drawdown_rows(net_value, adjusting_factor)
     return s.groupBy("inner_code").agg(
-        F.max("_max_dd").alias("max_drawdown"),
-        F.min(F.when(peak_hit, F.col("nav_date"))).alias("peak_date"),
+        F.max("_max_dd").alias("max_drawdown"), _peak_date().alias("peak_date"),
         F.max("trough_date").alias("trough_date"))
 
 
+def drawdown_recovery(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
+    """``inner_code, peak_date, trough_date, recovery_date, days_to_recover`` of each code's largest fall.
+
+    ``recovery_date`` is the first date after the trough whose adjusted NAV is
+    back at or above the peak it fell from; it and ``days_to_recover`` are NULL
+    while the fund has not recovered. Codes that never fell are absent.
+    """
+    s = _drawdown_rows(net_value, adjusting_factor).where(F.col("trough_date").isNotNull())
+    back = (F.col("nav_date") > F.col("trough_date")) & (F.col("adj_nav") >= F.col("_peak_value"))
+    out = s.groupBy("inner_code").agg(
+        _peak_date().alias("peak_date"), F.max("trough_date").alias("trough_date"),
+        F.min(F.when(back, F.col("nav_date"))).alias("recovery_date"))
+    return out.withColumn("days_to_recover", F.datediff("recovery_date", "trough_date"))
+
+
 def period_end_returns(net_value: DataFrame, adjusting_factor: DataFrame, unit: str = "month") -> DataFrame:
     """``inner_code, period, ret``: returns between consecutive period ends (``month`` or ``year``).
 
@@ -279,6 +305,10 @@ def max_drawdown_job(spark, root):
     return max_drawdown(*_nf(spark, root))
 
 
+def drawdown_recovery_job(spark, root):
+    return drawdown_recovery(*_nf(spark, root))
+
+
 def monthly_returns_job(spark, root):
     return monthly_returns(*_nf(spark, root))
 

@@ -136,3 +136,23 @@ vals AS (SELECT code, as_of, start_date, COALESCE(nav_s, par) * COALESCE(fac_s,
 SELECT rs.fund_code, v.as_of, v.start_date, CASE WHEN v.sv = 0 THEN NULL ELSE v.ev / v.sv - 1 END AS cumulative_return
 FROM resolved rs JOIN vals v ON v.code = rs.resolved_code
 """
+
+DRAWDOWN_RECOVERY_SQL = "WITH " + _SERIES + """,
+d AS (
+  SELECT inner_code, nav_date, adj_nav, peak, 1 - adj_nav / peak AS dd FROM (
+    SELECT inner_code, nav_date, adj_nav,
+           max(adj_nav) OVER (PARTITION BY inner_code ORDER BY nav_date ROWS UNBOUNDED PRECEDING) AS peak
+    FROM series WHERE adj_nav > 0)
+),
+m AS (SELECT inner_code, max(dd) AS mdd FROM d GROUP BY 1),
+t AS (SELECT d.inner_code, min(d.nav_date) AS trough FROM d JOIN m USING (inner_code)
+      WHERE d.dd = m.mdd AND m.mdd > 0 GROUP BY 1),
+tp AS (SELECT t.inner_code, t.trough, d.peak FROM t JOIN d ON d.inner_code = t.inner_code AND d.nav_date = t.trough),
+p AS (SELECT tp.inner_code, min(d.nav_date) AS peak_date FROM tp JOIN d
+      ON d.inner_code = tp.inner_code AND d.nav_date <= tp.trough AND d.adj_nav = tp.peak GROUP BY 1),
+r AS (SELECT tp.inner_code, min(d.nav_date) AS recovery_date FROM tp LEFT JOIN d
+      ON d.inner_code = tp.inner_code AND d.nav_date > tp.trough AND d.adj_nav >= tp.peak GROUP BY 1)
+SELECT t.inner_code, p.peak_date, t.trough AS trough_date, r.recovery_date,
+       CAST(r.recovery_date - t.trough AS INTEGER) AS days_to_recover
+FROM t JOIN p USING (inner_code) JOIN r USING (inner_code)
+"""
