@@ -1,13 +1,13 @@
 """Column builders used by the fund jobs; all are built-in Spark expressions."""
 
 from fundlens.functions.dates import (add_days, calendar_date, clamp_date, compare_dates,
-                                      epoch_micros, from_epoch_micros, months_before)
+                                      epoch_micros, from_epoch_micros, months_before, truncate_time)
 from fundlens.functions.latest import latest_of, unpack_date, unpack_time, unpack_value
 from fundlens.functions.numeric import guarded_return, to_double
 from fundlens.functions.text import decimal_text, normalize_text, pair_line, plain_integer_text
 
 __all__ = [
     "add_days", "calendar_date", "clamp_date", "compare_dates", "epoch_micros", "from_epoch_micros",
-    "months_before", "latest_of", "unpack_date", "unpack_time", "unpack_value", "guarded_return",
+    "months_before", "truncate_time", "latest_of", "unpack_date", "unpack_time", "unpack_value", "guarded_return",
     "to_double", "decimal_text", "normalize_text", "pair_line", "plain_integer_text",
 ]

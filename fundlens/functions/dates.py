@@ -48,10 +48,43 @@ def clamp_date(start: ColumnOrName, floor: ColumnOrName) -> Column:
 
 
 def epoch_micros(ts: ColumnOrName) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Built from the calendar fields (days since 1970, hour, minute, seconds with
+    their fraction), so no session time zone is involved: a wall-clock time
+    that a zone skips or repeats still maps to its own, distinct count.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
+    micros_in_minute = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + minutes * 60_000_000 + micros_in_minute
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """Inverse of :func:`epoch_micros`."""
     return F.timestamp_add("MICROSECOND", _col(micros), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+# Microseconds in the sub-day units :func:`truncate_time` handles by arithmetic.
+_UNIT_MICROS = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6}
+
+
+def truncate_time(ts: ColumnOrName, unit: str) -> Column:
+    """Start of the ``unit`` that holds a timestamp without time zone, as ``timestamp_ntz``.
+
+    Unlike ``date_trunc``, which works on zoned timestamps in the session time
+    zone, this never involves a zone: sub-day units truncate the microsecond
+    count, calendar units truncate the calendar date. ``unit`` is one of
+    second, minute, hour, day, week, month, quarter, year.
+    """
+    ts = _col(ts)
+    if unit in _UNIT_MICROS:
+        micros = epoch_micros(ts)
+        return from_epoch_micros(micros - F.pmod(micros, F.lit(_UNIT_MICROS[unit])))
+    day = F.to_date(ts)
+    if unit == "day":
+        return day.cast("timestamp_ntz")
+    if unit in ("week", "month", "quarter", "year"):
+        return F.trunc(day, unit).cast("timestamp_ntz")
+    raise ValueError(f"unknown unit {unit!r}")

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import latest_of, unpack_date, unpack_time, unpack_value
+from fundlens.functions import latest_of, truncate_time, unpack_date, unpack_time, unpack_value
 
 _RUN = (Window.unboundedPreceding, Window.currentRow)
 
@@ -51,14 +51,14 @@ def asof_join(probes: DataFrame, observations: DataFrame, by: str, probe_time: s
     ``decimal(18,4)`` value, the greatest at that time). Both are NULL when no
     observation qualifies. Observations with a NULL key, time or value are
     ignored; a match at exactly the probe time counts; there is no look-back
-    limit. ``buckets`` are ``date_trunc`` units from coarse to fine that bound
-    the work per task.
+    limit. ``buckets`` are time units from coarse to fine (see
+    :func:`fundlens.functions.truncate_time`) that bound the work per task.
     """
     levels = [f"_b{i}" for i in range(len(buckets))]
 
     def bucketed(df):
         for name, unit in zip(levels, buckets):
-            df = df.withColumn(name, F.date_trunc(unit, "_t"))
+            df = df.withColumn(name, truncate_time("_t", unit))
         return df
 
     obs = bucketed(observations

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions import calendar_date, decimal_text, pair_line, plain_integer_text
+from fundlens.functions import calendar_date, decimal_text, pair_line, plain_integer_text, truncate_time
 from fundlens.plans.quality import dedup_exact
 from fundlens.plans.returns import DEFAULT_RULES, ReturnRules, fund_trailing_return
 from fundlens.session import checkpoint_root, new_run_folder
@@ -108,7 +108,7 @@ def merge_deliveries(spark: SparkSession, net_value: DataFrame, table_path: str,
     ``insert_time``, then ``id``) of each key wins.
     """
     deliveries = (net_value.where(F.col("end_date").isNotNull() & F.col("unit_nv").isNotNull())
-                  .withColumn("_batch", F.date_trunc(batch_unit, "insert_time"))
+                  .withColumn("_batch", truncate_time("insert_time", batch_unit))
                   .withColumn("nav_month", F.trunc(calendar_date("end_date"), "month")))
     done = last_applied_mark(spark, table_path)
     pending = deliveries.select("_batch").distinct()
@@ -117,7 +117,7 @@ def merge_deliveries(spark: SparkSession, net_value: DataFrame, table_path: str,
     marks = [r[0] for r in pending.orderBy("_batch").collect()]
     order = [F.col("update_time").desc(), F.col("insert_time").desc(), F.col("id").desc()]
     for mark in marks:
-        batch = deliveries.where(F.col("_batch") == F.lit(mark)).drop("_batch")
+        batch = deliveries.where(F.col("_batch") == F.lit(mark.isoformat()).cast("timestamp_ntz")).drop("_batch")
         merge_batch(spark, batch, table_path, ["inner_code", "end_date"], order, "nav_month", mark.isoformat())
 
 

@@ -131,7 +131,7 @@ def period_end_returns(net_value: DataFrame, adjusting_factor: DataFrame, unit:
     read them.
     """
     nav = daily_nav(net_value)
-    period = F.date_trunc(unit, F.col("nav_date")).cast("date")
+    period = F.trunc(F.col("nav_date"), unit)
     last_obs = materialize(nav.groupBy("inner_code", period.alias("period")).agg(
         F.max(latest_of(F.col("nav_date"), F.col("unit_nv"))).alias("_obs")))
     factors = factor_observations(adjusting_factor).select(F.col("code").alias("inner_code"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.functions import epoch_micros
+from fundlens.functions import epoch_micros, truncate_time
 from fundlens.streaming.upserts import current_state, write_batch
 from fundlens.tables import SOURCE_SCHEMAS
 
@@ -44,7 +44,7 @@ def iopv_minute_bars(stream: DataFrame) -> DataFrame:
     rows = (stream.where((F.col("nv_source") == "iopv") & F.col("end_date").isNotNull()
                          & F.col("unit_nv").isNotNull())
             .dropDuplicates(["id"])
-            .withColumn("minute", F.date_trunc("minute", "end_date")))
+            .withColumn("minute", truncate_time("end_date", "minute")))
     first_key = F.struct(F.col("end_date"), (-epoch_micros("update_time")).alias("u"),
                          (-F.col("id")).alias("i"), F.col("unit_nv"))
     bars = rows.groupBy("inner_code", "minute").agg(

@@ -126,3 +126,21 @@ def test_rank_within_groups_equals_competition_rank(spark):
         vals = [v for gg, v in rows if gg == g and v is not None]
         expected += [(g, v, 1 + sum(1 for w in vals if w > v), len(vals)) for v in vals]
     assert got == sorted(expected)
+
+
+def test_truncate_time_ignores_the_session_time_zone(spark):
+    from fundlens.functions import truncate_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on 2016-03-13 does not exist in Los Angeles (clocks jump an hour); it must stay 02:30.
+        df = spark.createDataFrame([(dt.datetime(2016, 3, 13, 2, 30, 45),)], "t timestamp_ntz")
+        row = df.select(*[truncate_time("t", u).alias(u) for u in ("minute", "hour", "day", "month", "year")]).first()
+        assert row["minute"] == dt.datetime(2016, 3, 13, 2, 30)
+        assert row["hour"] == dt.datetime(2016, 3, 13, 2, 0)
+        assert row["day"] == dt.datetime(2016, 3, 13)
+        assert row["month"] == dt.datetime(2016, 3, 1)
+        assert row["year"] == dt.datetime(2016, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
