@@ -140,10 +140,13 @@ def period_end_returns(net_value: DataFrame, adjusting_factor: DataFrame, unit:
         F.max_by("factor", "nav_date").alias("_factor")))
     span = last_obs.groupBy("inner_code").agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
     f_first = last_factor.groupBy("inner_code").agg(F.min("period").alias("_f_first"))
-    step = F.expr("INTERVAL 1 MONTH") if unit == "month" else F.expr("INTERVAL 1 YEAR")
-    grid = (span.join(f_first, "inner_code", "left")
-            .select("inner_code", "_first", "_last",
-                    F.explode(F.sequence(F.least("_first", "_f_first"), F.col("_last"), step)).alias("period")))
+    step = 1 if unit == "month" else 12
+    grid = span.join(f_first, "inner_code", "left").withColumn("_start", F.least("_first", "_f_first"))
+    count = (F.months_between("_last", "_start") / step).cast("int")
+    grid = grid.select("inner_code", "_first", "_last", "_start",
+                       F.explode(F.sequence(F.lit(0), count)).alias("_i"))
+    grid = grid.select("inner_code", "_first", "_last",
+                       F.add_months("_start", F.col("_i") * step).alias("period"))
     g = grid.join(last_obs, ["inner_code", "period"], "left").join(last_factor, ["inner_code", "period"], "left")
     run = Window.partitionBy("inner_code").orderBy("period").rowsBetween(_ALL_BEFORE, Window.currentRow)
     g = g.withColumn("_nav", F.last("_obs", ignorenulls=True).over(run)) \
@@ -247,8 +250,9 @@ def rolling_month_end_returns(t, first_month_end: str = "2012-01-31", last_month
     par = par_values(t.issue_listing).withColumnRenamed("code", "inner_code")
     inception = code_inception(t.fund_archives).withColumnRenamed("code", "inner_code")
     lo, hi = F.lit(first_month_end).cast("date"), F.last_day(F.lit(last_month_end).cast("date"))
-    months = F.sequence(F.trunc(F.greatest(F.last_day("_first"), lo), "month"), F.trunc(hi, "month"),
-                        F.expr("INTERVAL 1 MONTH"))
+    first_month = F.trunc(F.greatest(F.last_day("_first"), lo), "month")
+    months = F.transform(F.sequence(F.lit(0), F.months_between(F.trunc(hi, "month"), first_month).cast("int")),
+                         lambda i: F.add_months(first_month, i))
     probes = (first.join(par, "inner_code").join(inception, "inner_code", "left")
               .where(F.last_day("_first") <= hi)
               .select("inner_code", "par", "inception", F.explode(months).alias("_m"))
