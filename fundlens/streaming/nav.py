@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.functions import epoch_micros, truncate_time
-from fundlens.streaming.upserts import current_state, write_batch
+from fundlens.streaming.upserts import compact, current_state, write_batch
 from fundlens.tables import SOURCE_SCHEMAS
 
 LATEST_SCHEMA = "inner_code bigint, end_date timestamp_ntz, unit_nv decimal(18,4), update_time timestamp_ntz"
@@ -54,11 +54,23 @@ def iopv_minute_bars(stream: DataFrame) -> DataFrame:
                        F.col("_close.unit_nv").alias("close"), "n")
 
 
-def start_upsert_stream(updates: DataFrame, output_path: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Run ``updates`` in update mode, upserting each micro-batch into ``output_path``."""
+def start_upsert_stream(updates: DataFrame, output_path: str, checkpoint: str, available_now: bool = False,
+                        keys: list[str] | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Run ``updates`` in update mode, upserting each micro-batch into ``output_path``.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    snapshots the table (see :func:`fundlens.streaming.upserts.compact`), so
+    readers never scan more than that many batch folders plus one snapshot.
+    """
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in updates.schema)
+
+    def sink(df, batch_id):
+        write_batch(df, batch_id, output_path)
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(df.sparkSession, output_path, ddl, keys)
+
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output_path)))
+              .foreachBatch(sink))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -84,3 +84,19 @@ def test_return_refresh_equals_batch_publish(spark):
     publish_returns(tables, batch_store, "h")
     batch = {r["field"]: r["value"] for r in read_folder_hash(spark, batch_store, "h").collect()}
     assert streamed == batch and len(batch) == 15
+
+
+def test_compaction_keeps_the_state_and_later_updates_win(spark):
+    from fundlens.streaming.upserts import compact, current_state, write_batch
+
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    schema = "k bigint, v string"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0, path)
+    write_batch(spark.createDataFrame([(2, "c")], schema), 1, path)
+    before = sorted(tuple(r) for r in current_state(spark, path, schema, ["k"]).collect())
+    assert compact(spark, path, schema, ["k"]) == 1
+    assert sorted(tuple(r) for r in current_state(spark, path, schema, ["k"]).collect()) == before
+    write_batch(spark.createDataFrame([(1, "z"), (3, "d")], schema), 2, path)
+    assert compact(spark, path, schema, ["k"]) == 2
+    write_batch(spark.createDataFrame([(3, "e")], schema), 3, path)
+    assert sorted(tuple(r) for r in current_state(spark, path, schema, ["k"]).collect()) == [(1, "z"), (2, "c"), (3, "e")]
