@@ -1,4 +1,4 @@
-"""Column builders used by the fund jobs; all are built-in Spark expressions."""
+"""Column builders used by the fund jobs: built-in Spark expressions, except the Arrow-batched NFKC step of ``normalize_text``."""
 
 from fundlens.functions.dates import (add_days, calendar_date, clamp_date, compare_dates,
                                       epoch_micros, from_epoch_micros, months_before, truncate_time)
