@@ -96,3 +96,18 @@ def test_fund_master_clean_brute_force(spark):
         assert [None if pd.isna(v) else v for v in row] == [None if pd.isna(v) else v for v in exp]
     for b in basics:
         assert _norm(b["fund_name"]) in set(out["fund_name"].where(out["fund_name"].notna(), None))
+
+
+def test_hash_rerun_after_interrupted_write_converges(spark):
+    from pyspark.sql import functions as F
+
+    store = FolderHashStore(tempfile.mkdtemp(prefix="hash-"))
+    pairs = spark.createDataFrame([(str(i), f"v{i}") for i in range(50)], "field string, value string").repartition(4)
+    # A made-up failure in one task stops the first write midway.
+    failing = pairs.withColumn("value", F.when(F.col("field") == "17", F.raise_error(F.lit("made-up failure")))
+                               .otherwise(F.col("value")))
+    with pytest.raises(Exception):
+        write_hash(failing, "h", store)
+    assert not os.path.exists(store.hash_folder("h")) or _hash(spark, store, "h") == {}
+    write_hash(pairs, "h", store)
+    assert _hash(spark, store, "h") == {str(i): f"v{i}" for i in range(50)}
