@@ -111,3 +111,25 @@ def test_hash_rerun_after_interrupted_write_converges(spark):
     assert not os.path.exists(store.hash_folder("h")) or _hash(spark, store, "h") == {}
     write_hash(pairs, "h", store)
     assert _hash(spark, store, "h") == {str(i): f"v{i}" for i in range(50)}
+
+
+def test_merge_restarts_after_last_committed_batch(spark):
+    import datetime as dt
+
+    from fundlens.plans.publish import merge_deliveries
+
+    base = dt.datetime(2020, 1, 1)
+    rows = []
+    for i in range(40):
+        year = 2020 + i % 4
+        rows.append(dict(id=i, inner_code=i % 5, end_date=base + dt.timedelta(days=i % 7), unit_nv=1 + i,
+                         insert_time=dt.datetime(year, 6, 1), update_time=dt.datetime(year, 6, 1, i % 3)))
+    nav = frame(spark, "net_value", rows)
+    root = tempfile.mkdtemp(prefix="merge-")
+    merge_deliveries(spark, nav.where("year(insert_time) <= 2021"), os.path.join(root, "a"))
+    merge_deliveries(spark, nav, os.path.join(root, "a"))
+    merge_deliveries(spark, nav, os.path.join(root, "b"))
+    cols = ["inner_code", "end_date", "id", "unit_nv"]
+    a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "a")).select(*cols).collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "b")).select(*cols).collect())
+    assert a == b and len(a) == len({(r["inner_code"], r["end_date"]) for r in rows})
