@@ -7,6 +7,7 @@ import tempfile
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from fundlens.plans.quality import fund_master_clean
@@ -99,8 +100,6 @@ def test_fund_master_clean_brute_force(spark):
 
 
 def test_hash_rerun_after_interrupted_write_converges(spark):
-    from pyspark.sql import functions as F
-
     store = FolderHashStore(tempfile.mkdtemp(prefix="hash-"))
     pairs = spark.createDataFrame([(str(i), f"v{i}") for i in range(50)], "field string, value string").repartition(4)
     # A made-up failure in one task stops the first write midway.
@@ -133,3 +132,22 @@ def test_merge_restarts_after_last_committed_batch(spark):
     a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "a")).select(*cols).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "b")).select(*cols).collect())
     assert a == b and len(a) == len({(r["inner_code"], r["end_date"]) for r in rows})
+
+
+def test_history_export_replaces_only_touched_partitions(spark):
+    import datetime as dt
+
+    from fundlens.plans.publish import export_nav_history
+
+    def nav(year, n):
+        return frame(spark, "net_value", [dict(id=year * 100 + i, inner_code=1, end_date=dt.datetime(year, 1 + i % 3, 5),
+                                               unit_nv=1) for i in range(n)])
+
+    path = os.path.join(tempfile.mkdtemp(prefix="history-"), "nav")
+    export_nav_history(nav(2016, 6), path)
+    export_nav_history(nav(2017, 3), path)
+    export_nav_history(nav(2016, 3), path)
+    export_nav_history(nav(2016, 3), path)
+    counts = {(r["year"], r["month"]): r["n"] for r in
+              spark.read.parquet(path).groupBy("year", "month").agg(F.count("*").alias("n")).collect()}
+    assert counts == {(2016, 1): 1, (2016, 2): 1, (2016, 3): 1, (2017, 1): 1, (2017, 2): 1, (2017, 3): 1}
