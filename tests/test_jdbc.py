@@ -117,12 +117,8 @@ def test_incremental_extract_lands_each_row_once(spark, derby):
     assert _sorted(read_landing(spark, landing).select("id", "inner_code", "end_date", "unit_nv")) == _sorted(df)
 
 
-def test_publish_from_database_equals_publish_from_frames(spark):
-    import tempfile
-
-    from fundlens.plans.publish import publish_returns
-    from fundlens.sources.hashes import FolderHashStore
-    from fundlens.sources.jdbc import read_fund_tables_jdbc
+def _fund_database(spark):
+    """The golden fund tables, as frames and loaded into a fresh in-memory Derby database."""
     from fundlens.tables import FUND_SOURCES
     from tests.frames import tables
     from tests.test_returns_golden import _rows
@@ -134,9 +130,39 @@ def test_publish_from_database_equals_publish_from_frames(spark):
         df = getattr(frames, name)
         (df.toDF(*[c.upper() for c in df.columns]).write.format("jdbc").options(**conn.options())
          .option("dbtable", name.upper()).mode("overwrite").save())
+    return frames, conn
+
+
+def test_extract_rerun_replaces_each_table_whole(spark):
+    import tempfile
+
+    from fundlens.sources.extract import extract_sources
+    from fundlens.sources.files import read_current
+    from fundlens.tables import FUND_SOURCES
+
+    frames, conn = _fund_database(spark)
+    out = tempfile.mkdtemp(prefix="extract-")
+    for _ in range(2):
+        counts = {r["table_name"]: r["rows_written"] for r in extract_sources(spark, conn, out, num_partitions=3).collect()}
+    for name in FUND_SOURCES:
+        assert counts[name] == getattr(frames, name).count()
+        landed = read_current(spark, f"{out}/{name}")
+        assert landed.count() == counts[name]
+        assert [f.dataType.simpleString() for f in landed.schema] == \
+            [f.dataType.simpleString() for f in getattr(frames, name).schema]
+
+
+def test_publish_from_database_equals_publish_from_frames(spark):
+    import tempfile
+
+    from fundlens.plans.publish import publish_from_database, publish_returns
+    from fundlens.sources.hashes import FolderHashStore
+    from fundlens.sources.jdbc import read_fund_tables_jdbc
+    from fundlens.tables import FUND_SOURCES
+
+    frames, conn = _fund_database(spark)
     # Derby stores strings as CLOB, which it cannot compare in pushed-down filters.
     from_db = read_fund_tables_jdbc(spark, conn, num_partitions=3, push_down=False)
-    from fundlens.plans.publish import publish_from_database
     for name in FUND_SOURCES:
         got = [(f.name, f.dataType.simpleString()) for f in getattr(from_db, name).schema]
         assert got == [(f.name, f.dataType.simpleString()) for f in getattr(frames, name).schema], name
