@@ -12,34 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component``: smallest vertex reachable through undirected edges.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes.
+    label. Rounds stop when no label changes, however long the chains are.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = (e.groupBy("a").agg(F.min("b").alias("_m"))
               .select(F.col("a").alias("vertex"), F.least("a", "_m").alias("label")).checkpoint())
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         spread = (e.join(labels.withColumnRenamed("vertex", "b"), "b")
                   .groupBy("a").agg(F.min("label").alias("_n")).withColumnRenamed("a", "vertex"))
-        step = labels.join(spread, "vertex", "left").select(
-            "vertex", F.least("label", "_n").alias("label"))
-        jump = step.alias("s").join(step.alias("p"), F.col("s.label") == F.col("p.vertex"), "left") \
-            .select(F.col("s.vertex").alias("vertex"),
-                    F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"))
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "_old"), "vertex") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        step = labels.join(spread, "vertex").select(
+            "vertex", F.col("label").alias("old"), F.least("label", "_n").alias("near"))
+        labels_of = labels.select(F.col("vertex").alias("near"), F.col("label").alias("far"))
+        rounds = step.join(labels_of, "near").select(
+            "vertex", F.least("near", "far").alias("label"), (F.least("near", "far") < F.col("old")).alias("changed"))
+        rounds = rounds.checkpoint()
+        changed = not rounds.where("changed").isEmpty()
+        labels = rounds.drop("changed")
     return labels.withColumnRenamed("label", "component")
 
 
