@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.llm.groups import leader_pairs, pairs_between_groups, small_side
 from fundlens.llm.words import mix, shingle_sets, small_batches
 from fundlens.operators.graph import connected_components
 from fundlens.session import materialize
@@ -121,8 +122,8 @@ def prefix_tokens(s: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndar
 
 
 def _prefix_rows(docs: DataFrame, frequent) -> DataFrame:
-    """``token, set_id, n``: the prefix of every set under the first order."""
-    schema = pa.schema([("token", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32())])
+    """``key, id, n``: the prefix tokens of every set under the first order, the set and its size."""
+    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -130,10 +131,10 @@ def _prefix_rows(docs: DataFrame, frequent) -> DataFrame:
             if found:
                 prefixes = [prefix_tokens(s, 0, frequent) for s in found.values()]
                 lengths = [len(p) for p in prefixes]
-                yield _rows(schema, token=np.concatenate(prefixes), set_id=np.repeat(list(found), lengths),
+                yield _rows(schema, key=np.concatenate(prefixes), id=np.repeat(list(found), lengths),
                             n=np.repeat([len(s) for s in found.values()], lengths))
 
-    return docs.select("text").mapInArrow(run, "token long, set_id long, n int")
+    return docs.select("text").mapInArrow(run, "key long, id long, n long")
 
 
 def _bitmap(ids: DataFrame) -> np.ndarray:
@@ -185,11 +186,6 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> Data
     return both.where(100 * common >= SIMILAR_PERCENT * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b")
 
 
-def _comparable(a: str, b: str):
-    """Sets of sizes too different can't be similar."""
-    return (100 * F.col(a) >= SIMILAR_PERCENT * F.col(b)) & (100 * F.col(b) >= SIMILAR_PERCENT * F.col(a))
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: each document's group of near duplicates.
 
@@ -204,29 +200,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("example"), F.first("n_shingles").alias("n"), F.first("minima").alias("minima")))
     frequent = frequent_tokens(profile)
 
-    smallest = sets.select("set_id", "n", F.posexplode("minima").alias("order", "token"))
-    leaders = smallest.groupBy("order", "token").agg(F.min(F.struct("set_id", "n")).alias("to"), F.count("*").alias("k"))
-    near = materialize(smallest.join(leaders.where("k > 1"), ["order", "token"])
-                       .where((F.col("set_id") != F.col("to.set_id")) & _comparable("n", "to.n"))
-                       .select(F.col("to.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+    # Sets of sizes too different can't be similar.
+    comparable = F.expr(f"100 * x.n >= {SIMILAR_PERCENT} * y.n AND 100 * y.n >= {SIMILAR_PERCENT} * x.n")
+    smallest = sets.select(F.posexplode("minima").alias("order", "token"), F.col("set_id").alias("id"), "n")
+    near = materialize(leader_pairs(smallest.select(F.struct("order", "token").alias("key"), "id", "n"), comparable))
     links = materialize(_links(docs, sets, near, frequent))
-    groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component")
 
-    token = Window.partitionBy("token")
-    shared = F.min("set_id").over(token) < F.max("set_id").over(token)
-    rows = materialize(_prefix_rows(docs, frequent).withColumn("shared", shared).where("shared").drop("shared").distinct()
-                       .join(groups, "set_id", "left")
-                       .withColumn("component", F.coalesce("component", "set_id")))
-    # In each token's rows, only sets outside its largest group still have to meet the others.
-    largest = (rows.groupBy("token", "component").agg(F.count("*").alias("k"))
-               .groupBy("token").agg(F.max_by("component", F.struct("k", "component")).alias("largest"),
-                                     F.count("*").alias("n_groups")).where("n_groups > 1"))
-    outside = rows.join(largest, "token").where(F.col("component") != F.col("largest"))
-    x, y = outside.alias("x"), rows.alias("y")
-    meet = materialize(x.join(y, F.col("x.token") == F.col("y.token"))
-                       .where((F.col("x.component") != F.col("y.component")) & _comparable("x.n", "y.n"))
-                       .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-                       .distinct())
+    by_key = Window.partitionBy("key")
+    shared = F.min("id").over(by_key) < F.max("id").over(by_key)
+    rows = _prefix_rows(docs, frequent).withColumn("shared", shared).where("shared").drop("shared").distinct()
+    meet = materialize(pairs_between_groups(rows, links, comparable))
     links = links.unionByName(_links(docs, sets, meet, frequent))
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component")
 
@@ -242,8 +225,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     Columns are those of ``docs``. Documents without words are kept.
     """
-    others = near_duplicate_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = materialize(near_duplicate_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
+    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark, root):
