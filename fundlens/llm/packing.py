@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fundlens.llm.words import binary_array, mix, small_batches, utf8_buffer
 from fundlens.session import new_run_folder
@@ -89,9 +91,12 @@ def token_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def encode_chunks(tokenizer, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and the offsets of each text's ids. Each distinct chunk is encoded once."""
     distinct = [c.decode("utf-8") for c in chunks.dictionary.to_pylist()]
-    own = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
-    flat = np.fromiter((i for x in own for i in x), dtype="<u4", count=sizes.sum())
+    sizes, flat = [], [np.zeros(0, dtype="<u4")]
+    for at in range(0, len(distinct), 10_000):  # the tokenizer's results take much more memory than the ids
+        own = [e.ids for e in tokenizer.encode_batch_fast(distinct[at:at + 10_000], add_special_tokens=False)]
+        sizes += map(len, own)
+        flat.append(np.fromiter(chain.from_iterable(own), dtype="<u4"))
+    sizes, flat = np.array(sizes, dtype=np.int64), np.concatenate(flat)
     index = chunks.indices.to_numpy()
     lengths = sizes[index]
     ends = np.concatenate(([0], np.cumsum(lengths)))
@@ -99,34 +104,28 @@ def encode_chunks(tokenizer, chunks: pa.DictionaryArray, first: np.ndarray) -> t
     return flat[np.repeat(heads - ends[:-1], lengths) + np.arange(ends[-1])], ends[first]
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_token: int = END_TOKEN) -> DataFrame:
-    """``doc_id, curve_key, ids``: each document's token ids, ``end_token`` last, as little-endian 32-bit numbers.
-
-    The tokenizer file is read on the driver and sent along, so executors need no copy of it.
-    """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer_json = f.read()
+def tokenize(docs: DataFrame, tokenizer_json: str, number: str, end_token: int = END_TOKEN) -> DataFrame:
+    """``doc_id, curve_key, ids``: each document's token ids, ``end_token`` last, as numbers of numpy type ``number``."""
+    width = np.dtype(number).itemsize
     schema = pa.schema([("doc_id", pa.int64()), ("curve_key", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_str(tokenizer_json)
         for batch in small_batches(batches):
             chunks, first = token_chunks(batch.column("text"))
             ids, ends = encode_chunks(tokenizer, chunks, first)
-            ids = np.insert(ids, ends[1:], end_token)
-            own = binary_array(ids.view(np.uint8), 4 * (ends + np.arange(len(ends)))[:-1]).cast(pa.binary())
+            ids = np.insert(ids, ends[1:], end_token).astype(number)
+            own = binary_array(ids.view(np.uint8), width * (ends + np.arange(len(ends)))[:-1]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(curve_keys(chunks, first)), own], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, curve_key long, ids binary")
 
 
-def cut_sequences(ordered: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_sequences(ordered: DataFrame, number: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each partition's documents ``doc_id, ids``, in their order, into sequences of ``length`` tokens.
 
-    The rest at a partition's end becomes sequences whose lengths are powers of two, which need no padding.
+    ``ids`` come as numbers of type ``number`` and leave as little-endian 32-bit numbers. The rest at a partition's end becomes sequences whose lengths are powers of two, which need no padding.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -137,6 +136,7 @@ def cut_sequences(ordered: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFram
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                ids = np.frombuffer(ids, number).astype("<u4").tobytes()
                 start, total = 0, len(ids) // 4
                 while start < total:
                     n = min(total - start, length - used)
@@ -175,11 +175,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_
     equal keys are ordered by ``doc_id``, which also spreads many copies of one text over partitions.
     """
     spark = docs.sparkSession
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer_json = f.read()  # sent along, so executors need no copy of the file
+    number = "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 2**16 else "<u4"
     folder = new_run_folder(spark, "token-ids")
-    tokenize(docs, tokenizer_file).write.parquet(folder)
+    tokenize(docs, tokenizer_json, number).write.parquet(folder)
     ordered = (spark.read.schema("doc_id long, curve_key long, ids binary").parquet(folder)
                .repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id"))
-    return cut_sequences(ordered, length)
+    return cut_sequences(ordered, number, length)
 
 
 def packed_documents_job(spark, root, tokenizer_file: str | None = None):
