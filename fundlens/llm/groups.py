@@ -18,21 +18,24 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def leader_pairs(rows: DataFrame, comparable: Column) -> DataFrame:
-    """``a, b``: every id with the smallest id of each key it has. At most one pair a row.
+def leader_pairs(rows: DataFrame, comparable: Column, leaders: int = 16, least: int = 1) -> DataFrame:
+    """``a < b``: every id with a few leaders of each key it has, if the two meet in ``least`` keys.
 
-    ``rows``: ``key``, ``id`` and what ``comparable`` reads; that condition sees the two sides as ``x`` and ``y``.
+    ``rows``: ``key``, ``id`` and what ``comparable`` reads; that condition sees the two sides as ``x`` and ``y``. The
+    leaders are the ids that come first under ``leaders`` random orders, the same for all keys. At most ``leaders`` pairs
+    a row, however large a key's group is.
     """
-    rest = [c for c in rows.columns if c != "key"]
-    leaders = (rows.groupBy("key").agg(F.min(F.struct("id", *(c for c in rest if c != "id"))).alias("y"), F.count("*").alias("k"))
-               .where("k > 1").select("key", "y"))
-    return (rows.select("key", F.struct(*rest).alias("x")).join(leaders, "key")
-            .where((F.col("x.id") != F.col("y.id")) & comparable)
-            .select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct())
+    rest = F.struct(*(c for c in rows.columns if c != "key"))
+    first = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("turn"), rest.alias("row"))).alias(f"y{k}") for k in range(leaders)]
+    chosen = (rows.groupBy("key").agg(F.count("*").alias("k"), *first).where("k > 1")
+              .select("key", F.explode(F.array_distinct(F.array(*(f"y{k}.row" for k in range(leaders))))).alias("y")))
+    return (rows.select("key", rest.alias("x")).join(chosen, "key").where((F.col("x.id") != F.col("y.id")) & comparable)
+            .select("key", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+            .groupBy("a", "b").agg(F.count("*").alias("k")).where(F.col("k") >= least).select("a", "b"))
 
 
-def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column) -> DataFrame:
-    """``a < b``: every two ids that share a key and that ``links`` don't connect yet.
+def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column, least: Column = F.lit(1)) -> DataFrame:
+    """``a < b``: every two ids that share ``least`` keys or more and that ``links`` don't connect yet.
 
     ``rows`` as for ``leader_pairs``. Of each key's rows, only those outside its largest group meet the others, so a
     large group that is already connected costs nothing, and one more id costs a pair for each member.
@@ -44,6 +47,7 @@ def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column)
                                    F.count("*").alias("n_groups")).where("n_groups > 1").select("key", "largest"))
     rest = [c for c in rows.columns if c != "key"]
     outside = rows.join(largest, "key").where(F.col("component") != F.col("largest")).select("key", F.struct(*rest).alias("x"))
-    return (outside.join(rows.select("key", F.struct(*rest).alias("y")), "key")
-            .where((F.col("x.component") != F.col("y.component")) & comparable)
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    met = (outside.join(rows.select("key", F.struct(*rest).alias("y")), "key")
+           .where((F.col("x.component") != F.col("y.component")) & comparable)
+           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("k"), F.min(least).alias("least")))
+    return met.where("k >= least").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -7,12 +7,13 @@ never compares all members of a group with each other:
 1. One pass gives each document its set's identity and size, and the set's
    smallest shingle under several random orders. Equal sets are one set from
    here on, however many copies there are.
-2. Sets that share a smallest shingle are compared with one leader each. Large
-   groups of near copies become connected by about one comparison a member.
+2. Sets that share smallest shingles are compared with a few leaders each. Large
+   groups of near copies become connected by a few comparisons a member.
 3. Prefix filter, which loses nothing: under any global order of shingles, two
-   similar sets share a token among their first fifth. Candidates come from a
-   join on such prefixes and must also share a prefix token under each of
-   several other orders before their sets are compared. Only sets of different
+   similar sets share a token among their first fifth, and a tenth of their
+   tokens among their first three tenths. Candidates come from a join on the
+   longer prefixes and must also share a token of the shorter ones under each
+   of several other orders before their sets are compared. Only sets of different
    groups from step 2 meet here. All orders put frequent shingles last, so
    common passages rarely make candidates.
 4. Connected groups of all confirmed links.
@@ -106,8 +107,8 @@ def frequent_tokens(profile: DataFrame, least: int = 8) -> tuple[np.ndarray, np.
     return tokens[order], np.minimum(np.log2(found["n"].to_numpy()[order]), 31).astype(np.uint64)
 
 
-def prefix_tokens(s: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The tokens of a set that come first under global order ``order``: enough that a similar set shares one.
+def prefix_tokens(s: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray], shared: int = 1) -> np.ndarray:
+    """The tokens of a set that come first under global order ``order``: enough that a similar set has ``shared`` of them.
 
     A token's place is its frequency level, then a hash that differs by order.
     """
@@ -117,7 +118,7 @@ def prefix_tokens(s: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndar
         at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
         key |= np.where(tokens[at] == s, levels[at], np.uint64(0)) << np.uint64(59)
     n = len(s)
-    length = n - (SIMILAR_PERCENT * n + 99) // 100 + 1
+    length = n - (SIMILAR_PERCENT * n + 99) // 100 + shared
     return _signed(np.partition(key, length - 1)[:length])
 
 
@@ -129,7 +130,7 @@ def _prefix_rows(docs: DataFrame, frequent) -> DataFrame:
         for batch in small_batches(batches):
             found = {_set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}
             if found:
-                prefixes = [prefix_tokens(s, 0, frequent) for s in found.values()]
+                prefixes = [prefix_tokens(s, 0, frequent, 1 + len(s) // 10) for s in found.values()]
                 lengths = [len(p) for p in prefixes]
                 yield _rows(schema, key=np.concatenate(prefixes), id=np.repeat(list(found), lengths),
                             n=np.repeat([len(s) for s in found.values()], lengths))
@@ -154,7 +155,8 @@ def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataF
     are not shuffled to be matched; a chance hit costs time only, as joins with the pairs drop it.
     """
     named = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    wanted = _bitmap(sets.join(named, "set_id", "left_semi").select(F.col("example").alias("id")))
+    picked = materialize(sets.join(named, "set_id", "left_semi").select("example"))
+    wanted = _bitmap(picked.select(F.col("example").alias("id")))
     lists = ["shingles", *(f"first{k}" for k in range(1, FILTER_ORDERS))]
     schema = pa.schema([("example", pa.int64()), ("set_id", pa.int64()), *((x, pa.list_(pa.int64())) for x in lists)])
 
@@ -172,7 +174,7 @@ def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataF
 
     rows = docs.select("doc_id", "text").mapInArrow(
         run, "example long, set_id long, " + ", ".join(f"{x} array<long>" for x in lists))
-    return rows.join(sets.select("set_id", "example"), ["set_id", "example"], "left_semi").drop("example")
+    return rows.join(small_side(picked), "example", "left_semi").drop("example")
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
@@ -203,13 +205,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Sets of sizes too different can't be similar.
     comparable = F.expr(f"100 * x.n >= {SIMILAR_PERCENT} * y.n AND 100 * y.n >= {SIMILAR_PERCENT} * x.n")
     smallest = sets.select(F.posexplode("minima").alias("order", "token"), F.col("set_id").alias("id"), "n")
-    near = materialize(leader_pairs(smallest.select(F.struct("order", "token").alias("key"), "id", "n"), comparable))
+    near = materialize(leader_pairs(smallest.select(F.struct("order", "token").alias("key"), "id", "n"), comparable, least=2))
     links = materialize(_links(docs, sets, near, frequent))
 
     by_key = Window.partitionBy("key")
     shared = F.min("id").over(by_key) < F.max("id").over(by_key)
     rows = _prefix_rows(docs, frequent).withColumn("shared", shared).where("shared").drop("shared").distinct()
-    meet = materialize(pairs_between_groups(rows, links, comparable))
+    meet = materialize(pairs_between_groups(rows, links, comparable, least=F.expr("1 + least(x.n, y.n) div 10")))
     links = links.unionByName(_links(docs, sets, meet, frequent))
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component")
 
