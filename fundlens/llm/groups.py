@@ -34,7 +34,7 @@ def leader_pairs(rows: DataFrame, comparable: Column, leaders: int = 16, least:
             .groupBy("a", "b").agg(F.count("*").alias("k")).where(F.col("k") >= least).select("a", "b"))
 
 
-def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column, least: Column = F.lit(1)) -> DataFrame:
+def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column, least: str = "1") -> DataFrame:
     """``a < b``: every two ids that share ``least`` keys or more and that ``links`` don't connect yet.
 
     ``rows`` as for ``leader_pairs``. Of each key's rows, only those outside its largest group meet the others, so a
@@ -49,5 +49,5 @@ def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column,
     outside = rows.join(largest, "key").where(F.col("component") != F.col("largest")).select("key", F.struct(*rest).alias("x"))
     met = (outside.join(rows.select("key", F.struct(*rest).alias("y")), "key")
            .where((F.col("x.component") != F.col("y.component")) & comparable)
-           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("k"), F.min(least).alias("least")))
+           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("k"), F.min(F.expr(least)).alias("least")))
     return met.where("k >= least").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -211,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("key")
     shared = F.min("id").over(by_key) < F.max("id").over(by_key)
     rows = _prefix_rows(docs, frequent).withColumn("shared", shared).where("shared").drop("shared").distinct()
-    meet = materialize(pairs_between_groups(rows, links, comparable, least=F.expr("1 + least(x.n, y.n) div 10")))
+    meet = materialize(pairs_between_groups(rows, links, comparable, least="1 + least(x.n, y.n) div 10"))
     links = links.unionByName(_links(docs, sets, meet, frequent))
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component")
 
