@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.graph import connected_components
@@ -18,6 +18,13 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def shared_keys(rows: DataFrame) -> DataFrame:
+    """The rows ``key, id, ...`` whose key belongs to more than one id. Most keys have one, and go after one shuffle."""
+    key = Window.partitionBy("key")
+    return (rows.withColumn("shared", F.min("id").over(key) < F.max("id").over(key))
+            .where("shared").drop("shared").distinct())
+
+
 def leader_pairs(rows: DataFrame, comparable: Column, leaders: int = 16, least: int = 1) -> DataFrame:
     """``a < b``: every id with a few leaders of each key it has, if the two meet in ``least`` keys.
 

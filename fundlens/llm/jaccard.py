@@ -29,10 +29,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.groups import leader_pairs, pairs_between_groups, small_side
+from fundlens.llm.groups import leader_pairs, pairs_between_groups, shared_keys, small_side
 from fundlens.llm.words import mix, shingle_sets, small_batches
 from fundlens.operators.graph import connected_components
 from fundlens.session import materialize
@@ -208,9 +208,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     near = materialize(leader_pairs(smallest.select(F.struct("order", "token").alias("key"), "id", "n"), comparable, least=2))
     links = materialize(_links(docs, sets, near, frequent))
 
-    by_key = Window.partitionBy("key")
-    shared = F.min("id").over(by_key) < F.max("id").over(by_key)
-    rows = _prefix_rows(docs, frequent).withColumn("shared", shared).where("shared").drop("shared").distinct()
+    rows = shared_keys(_prefix_rows(docs, frequent))
     meet = materialize(pairs_between_groups(rows, links, comparable, least="1 + least(x.n, y.n) div 10"))
     links = links.unionByName(_links(docs, sets, meet, frequent))
     groups = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component")
