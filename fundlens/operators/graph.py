@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return labels.withColumnRenamed("label", "component")
 
 
-def follow_links(starts: DataFrame, links: DataFrame, max_hops: int = 1000) -> DataFrame:
+def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Walk each start along ``links`` (``code -> next_code``, at most one per code).
 
     ``starts``: column ``code``. Returns ``code, final_code, hops, cycle``: the
@@ -50,7 +50,8 @@ def follow_links(starts: DataFrame, links: DataFrame, max_hops: int = 1000) -> D
                           F.array(F.col("code")).alias("seen"), F.lit(False).alias("cycle"),
                           F.lit(True).alias("active"))
     done = None
-    for _ in range(max_hops):
+    walking = True
+    while walking:
         moved = (walks.join(links.select(F.col("code").alias("cur"), "next_code"), "cur", "left")
                  .select("code", "cur", "hops", "seen", "cycle", "next_code"))
         stop = moved.where(F.col("next_code").isNull()).select("code", "cur", "hops", "cycle")
@@ -62,8 +63,5 @@ def follow_links(starts: DataFrame, links: DataFrame, max_hops: int = 1000) -> D
         stopped = stop.unionByName(revisit).checkpoint()
         done = stopped if done is None else done.unionByName(stopped)
         walks = go.where(~F.col("cycle")).checkpoint()
-        if walks.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"walks still running after {max_hops} hops")
+        walking = not walks.isEmpty()
     return done.select("code", F.col("cur").alias("final_code"), F.col("hops").cast("int"), "cycle")

@@ -21,19 +21,9 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     return counts.where(F.col("rows") > F.lit(share) * total)
 
 
-def distinct_count_per_group(df: DataFrame, group: str, key: str, rsd: float = 0.01,
-                             exact_below: int = 2000) -> DataFrame:
-    """``group, n_distinct``: distinct ``key`` values per ``group``.
-
-    A HyperLogLog++ estimate (relative error ``rsd``) is computed for every
-    group in one hash aggregate. Groups whose estimate is below
-    ``exact_below`` are then counted exactly from their distinct pairs, so
-    small counts are exact while large groups never shuffle their keys. The
-    per-group estimates are materialised, since both steps read them.
+def distinct_count_per_group(df: DataFrame, group: str, key: str) -> DataFrame:
+    """``group, n_distinct``: distinct non-NULL ``key`` values per ``group``, exactly.
+
+    The distinct pairs are spread by both columns, so no task holds a group.
     """
-    est = materialize(df.groupBy(group).agg(F.approx_count_distinct(key, rsd).alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi").select(group, key).distinct()
-             .groupBy(group).agg(F.count(key).alias("_exact")))
-    out = est.join(exact, group, "left")
-    return out.select(group, F.coalesce(F.col("_exact"), F.col("_est")).alias("n_distinct"))
+    return df.select(group, key).distinct().groupBy(group).agg(F.count(key).alias("n_distinct"))

@@ -14,7 +14,7 @@ from fundlens.functions import calendar_date, decimal_text, pair_line, plain_int
 from fundlens.plans.quality import dedup_exact
 from fundlens.plans.returns import DEFAULT_RULES, ReturnRules, fund_trailing_return
 from fundlens.session import checkpoint_root, new_run_folder
-from fundlens.sources.files import overwrite_partitions, write_pairs_text, write_text_lines
+from fundlens.sources.files import overwrite_partitions, require_new_path, write_pairs_text, write_text_lines
 from fundlens.sources.hashes import (CONF_PREFIX, FolderHashStore, RedisHashStore, read_folder_hash,
                                      write_hash)
 from fundlens.sources.jdbc import JdbcConnection, read_fund_tables_jdbc
@@ -60,12 +60,13 @@ def publish_from_database(spark: SparkSession, name: str = DEFAULT_HASH_NAME, co
 def hash_store_from_conf(spark: SparkSession, name: str):
     """Redis when ``spark.fundlens.hash.host`` is set, else a folder store.
 
-    The folder is ``spark.fundlens.hash.folder`` when set, otherwise a new
-    folder below the shared checkpoint folder.
+    The folder is ``spark.fundlens.hash.folder`` when set, otherwise one fixed
+    folder per hash name below the shared checkpoint folder, so later runs find
+    the fields of earlier ones.
     """
     if spark.conf.get(CONF_PREFIX + "host", None):
         return RedisHashStore.from_conf(spark)
-    folder = spark.conf.get(CONF_PREFIX + "folder", None) or new_run_folder(spark, f"hash-{name}")
+    folder = spark.conf.get(CONF_PREFIX + "folder", None) or f"{checkpoint_root(spark)}/fundlens/hash-{name}"
     return FolderHashStore(folder)
 
 
@@ -87,6 +88,15 @@ def null_value_counts(net_value: DataFrame) -> DataFrame:
         F.count(F.when(F.col("unit_nv").isNull(), F.lit(1))).alias("n_null"))
 
 
+def export_return_text(t: FundTables, path: str, rules: ReturnRules = DEFAULT_RULES) -> None:
+    """Write trailing returns as ``(fund,return)`` lines into the new folder ``path``.
+
+    An empty or existing path fails before anything is computed.
+    """
+    require_new_path(t.net_value.sparkSession, path)
+    write_text_lines(return_pairs(fund_trailing_return(t, rules)), pair_line("field", "value"), path)
+
+
 def export_nav_history(net_value: DataFrame, path: str) -> DataFrame:
     """Write de-duplicated dated NAV rows partitioned by valuation year and month.
 
@@ -103,22 +113,24 @@ def merge_deliveries(spark: SparkSession, net_value: DataFrame, table_path: str,
     """Apply NAV deliveries to a curated table keyed by (code, valuation time), batch by batch.
 
     Deliveries are valued, dated rows grouped into batches by ``insert_time``
-    truncated to ``batch_unit``; batches after the table's last applied mark
-    are merged in order. The latest version (greatest ``update_time``, then
+    truncated to ``batch_unit`` and merged in order. The table records the
+    greatest ``insert_time`` applied; a later run reads from there on, rows of
+    that very moment included, since merging a row twice changes nothing. The latest version (greatest ``update_time``, then
     ``insert_time``, then ``id``) of each key wins.
     """
     deliveries = (net_value.where(F.col("end_date").isNotNull() & F.col("unit_nv").isNotNull())
                   .withColumn("_batch", truncate_time("insert_time", batch_unit))
                   .withColumn("nav_month", F.trunc(calendar_date("end_date"), "month")))
     done = last_applied_mark(spark, table_path)
-    pending = deliveries.select("_batch").distinct()
-    if done is not None:
-        pending = pending.where(F.col("_batch") > F.lit(done).cast("timestamp_ntz"))
-    marks = [r[0] for r in pending.orderBy("_batch").collect()]
+    moment = lambda t: F.lit(t).cast("timestamp_ntz")
+    pending = deliveries if done is None else deliveries.where(F.col("insert_time") >= moment(done))
+    batches = (pending.groupBy("_batch").agg(F.min("insert_time").alias("first"), F.max("insert_time").alias("last"))
+               .orderBy("_batch").collect())
     order = [F.col("update_time").desc(), F.col("insert_time").desc(), F.col("id").desc()]
-    for mark in marks:
-        batch = deliveries.where(F.col("_batch") == F.lit(mark.isoformat()).cast("timestamp_ntz")).drop("_batch")
-        merge_batch(spark, batch, table_path, ["inner_code", "end_date"], order, "nav_month", mark.isoformat())
+    for b in batches:
+        first, last = b["first"].isoformat(), b["last"].isoformat()
+        batch = deliveries.where(F.col("insert_time").between(moment(first), moment(last))).drop("_batch")
+        merge_batch(spark, batch, table_path, ["inner_code", "end_date"], order, "nav_month", last)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
@@ -148,8 +160,7 @@ def text_sink_job(spark, root):
 def fund_return_text_export_job(spark, root):
     checkpoint_root(spark)
     out = new_run_folder(spark, "return-text")
-    pairs = return_pairs(fund_trailing_return(read_fund_tables(spark, root)))
-    write_text_lines(pairs, pair_line("field", "value"), out)
+    export_return_text(read_fund_tables(spark, root), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 

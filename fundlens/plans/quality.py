@@ -170,11 +170,11 @@ def fund_master_clean(fund_basic: DataFrame, security_main: DataFrame) -> DataFr
 # --------------------------------------------------------------------------- jobs over a table folder
 
 def net_value_validate_quarantine_job(spark, root):
-    """Judge every NAV row, write the curated and quarantine tables, return the judged rows."""
+    """Judge every NAV row, write the curated and quarantine tables and the row count per reason, return the judged rows."""
     judged = validate_nav(read_table(spark, root, "net_value"), read_table(spark, root, "fund_archives"),
                           read_table(spark, root, "code_relationship"))
     out = new_run_folder(spark, "nav-quarantine")
-    quarantine_nav(judged, f"{out}/curated", f"{out}/quarantine")
+    write_table(quarantine_nav(judged, f"{out}/curated", f"{out}/quarantine"), f"{out}/row_counts")
     curated = spark.read.parquet(f"{out}/curated").select("id", "inner_code", F.lit(None).cast("string").alias("reason"))
     held = spark.read.parquet(f"{out}/quarantine").select("id", "inner_code", "reason")
     return curated.unionByName(held)

@@ -359,7 +359,9 @@ def fund_return_as_of(t: FundTables, as_of: str, rules: ReturnRules = DEFAULT_RU
                          .select("code", "par", end.alias("end_date"),
                                  F.greatest(F.date_add(months_before(end, rules.months), rules.offset_days),
                                             F.col("inception")).alias("start_date")))
-    probed = nav_as_of(dated_nav(t.net_value), probes, ["start_date", "end_date"])
+    # A fund may start after ``as_of``; its start value too must not see later NAVs.
+    known = dated_nav(t.net_value).where(F.col("nav_date") <= end)
+    probed = nav_as_of(known, probes, ["start_date", "end_date"])
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, ["start_date", "end_date"])
     values = probed.where(F.col("dated_end_date").isNotNull()).select(
         "code", "start_date", "end_date",

@@ -166,7 +166,7 @@ pr AS (
   WHERE EXISTS (SELECT 1 FROM net_value n WHERE n.inner_code = c.code AND n.end_date IS NOT NULL
                 AND CAST(n.end_date AS DATE) <= DATE '2025-12-31')
 ),
-a1 AS (SELECT pr.*, o.nv AS nav_s FROM pr ASOF LEFT JOIN nav_obs o ON o.code = pr.code AND pr.start_date >= o.d),
+a1 AS (SELECT pr.*, o.nv AS nav_s FROM pr ASOF LEFT JOIN nav_obs o ON o.code = pr.code AND least(pr.start_date, pr.end_date) >= o.d),
 a2 AS (SELECT a1.*, o.nv AS nav_e FROM a1 ASOF LEFT JOIN nav_obs o ON o.code = a1.code AND a1.end_date >= o.d),
 a3 AS (SELECT a2.*, f.f AS fac_s FROM a2 ASOF LEFT JOIN fac_obs f ON f.code = a2.code AND a2.start_date >= f.d),
 a4 AS (SELECT a3.*, f.f AS fac_e FROM a3 ASOF LEFT JOIN fac_obs f ON f.code = a3.code AND a3.end_date >= f.d),

@@ -281,7 +281,9 @@ def rolling_month_end_returns(t, first_month_end: str = "2012-01-31", last_month
                         F.col("_fac").alias("_fac_s"))
     v = probes.join(at_end, ["inner_code", "as_of"]).join(at_start, ["inner_code", "start_date"])
     v = v.select("inner_code", "as_of", "start_date",
-                 ((F.coalesce("_nav_s", "par")) * F.col("_fac_s")).alias("_sv"),
+                 # A fund that starts after the month end is valued without the NAVs in between.
+                 (F.coalesce(F.when(F.col("start_date") > F.col("as_of"), F.col("_nav_e")).otherwise(F.col("_nav_s")), "par")
+                  * F.col("_fac_s")).alias("_sv"),
                  ((F.coalesce("_nav_e", "par")) * F.col("_fac_e")).alias("_ev"))
     return (resolved.join(v.withColumnRenamed("inner_code", "resolved_code"), "resolved_code")
             .select("fund_code", "as_of", "start_date", guarded_return("_ev", "_sv").alias("cumulative_return")))

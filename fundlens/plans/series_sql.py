@@ -127,7 +127,8 @@ pm AS (SELECT c.code, p.par, i.inception,
 pr AS (SELECT code, par, last_day(m) AS as_of,
               CASE WHEN inception IS NOT NULL AND inception > CAST(last_day(m) - INTERVAL 1 MONTH AS DATE)
                    THEN inception ELSE CAST(last_day(m) - INTERVAL 1 MONTH AS DATE) END AS start_date FROM pm),
-a1 AS (SELECT pr.*, o.nv AS nav_s FROM pr ASOF LEFT JOIN nav_obs o ON o.code = pr.code AND pr.start_date >= o.d),
+a1 AS (SELECT pr.*, o.nv AS nav_s FROM pr ASOF LEFT JOIN nav_obs o ON o.code = pr.code
+       AND least(pr.start_date, pr.as_of) >= o.d),
 a2 AS (SELECT a1.*, o.nv AS nav_e FROM a1 ASOF LEFT JOIN nav_obs o ON o.code = a1.code AND a1.as_of >= o.d),
 a3 AS (SELECT a2.*, f.f AS fac_s FROM a2 ASOF LEFT JOIN fac_obs f ON f.code = a2.code AND a2.start_date >= f.d),
 a4 AS (SELECT a3.*, f.f AS fac_e FROM a3 ASOF LEFT JOIN fac_obs f ON f.code = a3.code AND a3.as_of >= f.d),

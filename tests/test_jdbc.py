@@ -117,6 +117,25 @@ def test_incremental_extract_lands_each_row_once(spark, derby):
     assert _sorted(read_landing(spark, landing).select("id", "inner_code", "end_date", "unit_nv")) == _sorted(df)
 
 
+def test_rows_arriving_during_an_extract_wait_for_the_next(spark, derby, monkeypatch):
+    import tempfile
+
+    from fundlens.sources import landing
+
+    conn, df = derby
+    conditions = []
+    read = landing.read_where_split
+
+    def spy(spark, conn, table, condition, *args, **kwargs):
+        conditions.append(condition)
+        return read(spark, conn, table, condition, *args, **kwargs)
+
+    monkeypatch.setattr(landing, "read_where_split", spy)
+    extract_increment(spark, conn, "NAV", "END_DATE", tempfile.mkdtemp(prefix="landing-") + "/nav", split_column="INNER_CODE")
+    newest = df.agg({"end_date": "max"}).first()[0]
+    assert f"END_DATE <= {{ts '{newest:%Y-%m-%d %H:%M:%S.%f}'}}" in conditions[0]
+
+
 def _fund_database(spark):
     """The golden fund tables, as frames and loaded into a fresh in-memory Derby database."""
     from fundlens.tables import FUND_SOURCES

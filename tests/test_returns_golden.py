@@ -175,3 +175,18 @@ def test_partitioning_and_row_order_never_change_the_result(spark, golden, resul
     for variant in (shuffled, doubled):
         got = {r["fund_code"]: r["cumulative_return"] for r in fund_trailing_return(variant).collect()}
         assert got == {k: v["cumulative_return"] for k, v in result.items()}
+
+
+def test_fund_that_starts_after_the_date_sees_no_later_navs(spark):
+    from fundlens.plans.returns import fund_return_as_of
+    from fundlens.plans.series import rolling_month_end_returns
+
+    # Inception on 10 August; the last NAV known on 31 July is 2, a later one before inception is 4.
+    t = tables(spark, fund_basic=[dict(inner_code=9)], security_main=[dict(inner_code=9, related_code=1)],
+               fund_archives=[dict(inner_code=1, fund_type="1101", establishment_date=d("08-10"))],
+               fund_attach=[dict(inner_code=1, type_code="10")], issue_listing=[dict(inner_code=1, par_value=1)],
+               net_value=[dict(inner_code=1, end_date=d(day), unit_nv=v) for day, v in (("07-20", 2), ("08-05", 4), ("08-31", 6))])
+    row = fund_return_as_of(t, "2016-07-31").first()
+    assert (row["start_value"], row["end_value"], row["cumulative_return"]) == (2.0, 2.0, 0.0)
+    by_month = {str(r["as_of"]): r["cumulative_return"] for r in rolling_month_end_returns(t, last_month_end="2016-08-31").collect()}
+    assert by_month == {"2016-07-31": 0.0, "2016-08-31": 0.5}

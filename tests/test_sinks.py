@@ -134,6 +134,38 @@ def test_merge_restarts_after_last_committed_batch(spark):
     assert a == b and len(a) == len({(r["inner_code"], r["end_date"]) for r in rows})
 
 
+def test_merge_applies_rows_delivered_later_in_the_same_year(spark):
+    import datetime as dt
+
+    from fundlens.plans.publish import merge_deliveries
+
+    def nav(*months):
+        return frame(spark, "net_value", [dict(id=m, inner_code=m, end_date=dt.datetime(2021, m, 1), unit_nv=m,
+                                               insert_time=dt.datetime(2021, m, 2)) for m in months])
+
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "nav")
+    merge_deliveries(spark, nav(1, 3), path)
+    merge_deliveries(spark, nav(1, 3, 9), path)
+    assert {r["inner_code"] for r in spark.read.parquet(path).collect()} == {1, 3, 9}
+
+
+def test_short_version_never_becomes_current(spark):
+    root = tempfile.mkdtemp(prefix="versions-") + "/t"
+    replace_table(spark.createDataFrame([(1,)], "x int"), root, expected_rows=1)
+    with pytest.raises(RuntimeError):
+        replace_table(spark.createDataFrame([(2,)], "x int"), root, expected_rows=2)
+    assert [r["x"] for r in read_current(spark, root).collect()] == [1]
+
+
+def test_return_text_export_checks_its_path_first(spark):
+    from fundlens.plans.publish import export_return_text
+    from tests.frames import tables
+
+    for path, error in (("", ValueError), (tempfile.mkdtemp(prefix="taken-"), FileExistsError)):
+        with pytest.raises(error):
+            export_return_text(tables(spark), path)
+
+
 def test_history_export_replaces_only_touched_partitions(spark):
     import datetime as dt
 
