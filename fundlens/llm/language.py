@@ -143,8 +143,10 @@ class LanguageModels:
 def _samples(docs: DataFrame, learn: Column) -> DataFrame:
     """``lang, text, training``: labelled texts picked by a hash of ``doc_id``, so many a language at most."""
     ids = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = (ids.withColumn("turn", turn).where(F.col("turn") <= TRAIN_DOCS + CALIBRATION_DOCS)
+    # Each of eight slots of a language gives its share; tasks keep only their own first rows before the shuffle.
+    slots = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(8)))
+    turn = F.row_number().over(slots.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = (ids.withColumn("turn", turn).where(F.col("turn") <= (TRAIN_DOCS + CALIBRATION_DOCS) // 8)
               .select("doc_id", (F.col("turn") % (1 + CALIBRATION_DOCS // TRAIN_DOCS) == 1).alias("training")))
     return docs.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id").drop("doc_id")
 

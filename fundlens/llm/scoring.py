@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.words import hashed_words, mix, small_batches
@@ -56,9 +56,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     pairs = document_pairs(docs)
     by_word = materialize(pairs.groupBy("word").agg(F.sum("n").alias("count")))
     total = by_word.agg(F.sum("count")).first()[0] or 1
-    keyed = pairs.repartition("before", "word")
-    often = keyed.groupBy("before", "word").agg(F.sum("n").alias("pairs")).where(f"before IS NOT NULL AND pairs >= {MIN_PAIRS}")
-    met = keyed.join(often, ["before", "word"], "left")
+    # The pairs' counts come from the rows themselves, so the pairs are shuffled once.
+    seen = F.sum("n").over(Window.partitionBy("before", "word"))
+    met = pairs.withColumn("pairs", seen).withColumn("pairs", F.expr(f"if(before IS NOT NULL AND pairs >= {MIN_PAIRS}, pairs, NULL)"))
     # A pair that counts divides by the word before; otherwise the word's own count is needed. Either way one look-up.
     needs = (met.withColumn("found", F.col("pairs").isNotNull())
              .groupBy("doc_id", "found", F.when(F.col("pairs").isNotNull(), F.col("before")).otherwise(F.col("word")).alias("word"))
