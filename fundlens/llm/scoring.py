@@ -1,8 +1,7 @@
 """Language-model scores of documents from the corpus' own n-gram counts.
 
 Stupid backoff over word pairs: a word scores the share in which it follows
-the word before it. A pair seen once in the whole corpus tells nothing beyond
-the document itself, so there, as at a text's start, the word's own share
+the word before it. At a text's start there is no pair, so the word's own share
 counts, times 0.4. Counts and scores are joins and sums between tables keyed
 by word hashes; every document's words count.
 """
@@ -21,7 +20,6 @@ from fundlens.session import materialize
 from fundlens.tables import read_table
 
 BACKOFF = 0.4
-MIN_PAIRS = 2
 
 
 def document_pairs(docs: DataFrame) -> DataFrame:
@@ -58,8 +56,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total = by_word.agg(F.sum("count")).first()[0] or 1
     # The pairs' counts come from the rows themselves, so the pairs are shuffled once.
     seen = F.sum("n").over(Window.partitionBy("before", "word"))
-    met = pairs.withColumn("pairs", seen).withColumn("pairs", F.expr(f"if(before IS NOT NULL AND pairs >= {MIN_PAIRS}, pairs, NULL)"))
-    # A pair that counts divides by the word before; otherwise the word's own count is needed. Either way one look-up.
+    met = pairs.withColumn("pairs", seen).withColumn("pairs", F.expr("if(before IS NOT NULL, pairs, NULL)"))
+    # A pair divides by the word before; otherwise the word's own count is needed. Either way one look-up.
     needs = (met.withColumn("found", F.col("pairs").isNotNull())
              .groupBy("doc_id", "found", F.when(F.col("pairs").isNotNull(), F.col("before")).otherwise(F.col("word")).alias("word"))
              .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("pairs")).alias("part")))

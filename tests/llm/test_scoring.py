@@ -18,7 +18,7 @@ def expected(texts):
 
     def score(before, word):
         n = pairs[before, word]
-        return math.log(n / single[before]) if n >= 2 else math.log(0.4 * single[word] / total)
+        return math.log(n / single[before]) if n else math.log(0.4 * single[word] / total)
 
     return {i: (len(own), sum(score(a, b) for a, b in zip([None, *own], own))) for i, own in words.items()}
 
