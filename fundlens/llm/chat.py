@@ -2,9 +2,10 @@
 
 Each participant of a conversation in turn plays the assistant: what they say
 is what a model should learn, and the others speak as named users. Long
-conversations are cut into parts of a fixed range of turns, and a participant
-gets a dialogue only for parts in which they speak, so no dialogue or group
-grows with the length of a conversation.
+conversations are cut into parts of a fixed range of turns, so no dialogue or
+group grows with the length of a conversation. Every participant gets every
+part, also those in which they only listen: joined in order, the parts are the
+whole conversation.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """One dialogue for each participant of each part of a conversation.
+    """One dialogue for each part of a conversation and each participant of the whole conversation.
 
     ``turns``: ``conv_id``, ``turn`` (its place), ``role`` (the speaker) and ``text``; other columns are ignored. Returns
     ``conv_id``, ``part`` (turns ``part * PART_TURNS`` and on), ``speaker``, ``text`` and ``learn``, the spans (``start``,
-    ``length`` in characters) of the speaker's words with their end marks; everything else is masked. Equal rows count
+    ``length`` in characters) of the speaker's words with their end marks (none where
+    they only listen); everything else is masked. Equal rows count
     once; turns of equal number are ordered by speaker and text. Turns without a number come first in part 0, a missing
     speaker is called ``unknown``, a missing text is empty, and rows without ``conv_id`` are left out.
     """
@@ -34,8 +36,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     parts = (clean.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part"))
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    speakers = F.array_except(F.transform("turns", lambda t: t["role"]), F.array(*map(F.lit, NARRATORS)))
-    seen = parts.withColumn("speaker", F.explode(F.array_distinct(speakers)))
+    speakers = (turns.select("conv_id", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"))
+                .where(~F.col("speaker").isin(*NARRATORS)).distinct())
+    seen = parts.join(speakers, "conv_id")
 
     def header(t):
         return (F.when(t["role"] == F.col("speaker"), "assistant").when(t["role"].isin(*NARRATORS), t["role"])
