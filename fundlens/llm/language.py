@@ -5,7 +5,8 @@ language. Letters are lower-cased and hashed to twelve bits, so that a window
 fits one 64-bit number; other characters count as one gap. Each model keeps
 its windows as sorted arrays of these numbers. A text gets the language whose
 model has the lowest cross-entropy per character, and is rejected when that is
-higher than nearly all labelled texts of the language have it.
+higher than nearly all labelled texts of the language have it. Languages with
+few labelled texts have a looser limit (see ``entropy_limit``).
 
 Counting windows, calibrating and scoring run as Spark tasks. The driver sees
 only the window counts of a training sample whose size is bounded by
@@ -151,6 +152,23 @@ def _samples(docs: DataFrame, learn: Column) -> DataFrame:
     return docs.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id").drop("doc_id")
 
 
+def entropy_limit(own: np.ndarray, letters: np.ndarray) -> float:
+    """The entropy above which a text is unlike a language, from that of labelled texts and the counts of its letters.
+
+    A new text of the language lies above it with a chance of ``FALSE_REJECTIONS`` at most. That takes about 1 /
+    ``FALSE_REJECTIONS`` labelled texts. Of fewer, n, the highest entropy counts, which a new text exceeds with a chance
+    of up to 1 / (n + 1), but at least the cost of guessing from the letters' frequencies alone. Without any, it is the
+    cost of a blind guess.
+    """
+    if not len(own):
+        return float(BITS)
+    rank = int(np.ceil((len(own) + 1) * (1 - FALSE_REJECTIONS)))
+    if rank <= len(own):
+        return float(np.sort(own)[rank - 1])
+    share = letters[letters > 0] / letters.sum()
+    return float(max(own.max(), -(share * np.log2(share)).sum()))
+
+
 def learn_languages(docs: DataFrame, learn: Column | None = None) -> LanguageModels | None:
     """Learn one model per value of ``lang`` from the rows for which ``learn`` holds; None without such rows."""
     samples = _samples(docs, F.lit(True) if learn is None else learn)
@@ -177,11 +195,10 @@ def learn_languages(docs: DataFrame, learn: Column | None = None) -> LanguageMod
             yield pa.RecordBatch.from_arrays([pa.array(best), pa.array(entropy)], names=["best", "entropy"])
 
     measured = samples.where(~F.col("training")).select("text").mapInArrow(measure, "best long, entropy double").toArrow()
-    for k in range(len(models.languages)):
-        own = np.sort(measured["entropy"].to_numpy()[measured["best"].to_numpy() == k])
-        rank = int(np.ceil((len(own) + 1) * (1 - FALSE_REJECTIONS)))  # a new text lies above it this rarely
-        if rank <= len(own):
-            models.limits[k] = own[rank - 1]
+    for k, name in enumerate(models.languages):
+        grams, n = counts[name]
+        models.limits[k] = entropy_limit(measured["entropy"].to_numpy()[measured["best"].to_numpy() == k],
+                                         np.bincount(grams & (2**BITS - 1), n))
     return models
 
 

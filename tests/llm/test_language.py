@@ -63,3 +63,20 @@ def test_nothing_to_learn_from(spark):
         assert models is None
         assert all(r.lang_pred == "und" for r in language.identify_languages(some, models).collect())
         assert language.keep_identified(some, models).collect() == []
+
+
+def test_few_labelled_texts_still_reject(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    models = language.learn_languages(docs)
+    assert np.isfinite(models.limits).all()
+    # Made-up text in no language.
+    unlike = pa.array(["qxzj vkqw zzxq jjvk wqxz kvjq xxqz " * 5, "ꙮꙮ ⴰⴱⴳ ꙮⴷ"])
+    assert models.judge(unlike)[3].all()
+
+
+def test_limits_by_number_of_labelled_texts():
+    letters = np.array([0, 4, 4, 4, 4])
+    assert language.entropy_limit(np.arange(2000) / 1000, letters) == 1.998
+    assert language.entropy_limit(np.array([1.0, 3.0]), letters) == 3
+    assert language.entropy_limit(np.array([1.0]), letters) == 2
+    assert language.entropy_limit(np.array([]), letters) == language.BITS
