@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fundlens.llm.words import binary_array, mix, small_batches, utf8_buffer
@@ -51,7 +50,9 @@ class PieceTable:
         self.unknown = sp.unk_id()
         byte = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = byte if sp.is_byte(byte[0]) else None
-        self.texts = [sp.id_to_piece(i) for i in range(len(sp))]
+        values = {i: bytes([b]) for b, i in enumerate(self.bytes or [])}
+        plain = [values.get(i) or sp.id_to_piece(i).replace(BLANK, " ").encode() for i in range(len(sp))]
+        self.plain, self.lengths = pa.array(plain, pa.large_binary()), np.array([len(x) for x in plain])
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """The best pieces of each word. Characters in no piece become bytes, or the unknown id without byte pieces."""
@@ -100,12 +101,22 @@ class PieceTable:
                 j -= size
             yield pieces[::-1]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a sequence of ids."""
-        values = {i: b for b, i in enumerate(self.bytes or [])}
-        data = b"".join(bytes([values[i]]) if i in values else self.texts[i].encode() for i in ids)
-        text = data.decode("utf-8", "replace").replace(BLANK, " ")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each sequence of ids; null ids count as none, and bytes that make no character become U+FFFD."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        lengths = self.lengths[ids.flatten().to_numpy()]
+        at = np.concatenate(([0], np.cumsum(lengths)))[ends]
+        data = np.frombuffer(self.plain.take(ids.flatten()).buffers()[2] or b"", dtype=np.uint8)[:at[-1]]
+        led = np.flatnonzero(at[:-1] < at[1:])
+        led = led[data[at[led]] == 0x20]  # the blank that encoding puts before a text
+        gone = np.zeros(len(ids), dtype=np.int64)
+        gone[led] = 1
+        texts = binary_array(np.delete(data, at[led]), (at - np.concatenate(([0], np.cumsum(gone))))[:-1])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
 
 
 def blank_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -147,20 +158,20 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text``: the texts of ``doc_id, ids`` rows; null ids count as none."""
+    """``doc_id, ids, text``: rows of ``doc_id, ids`` with the texts decoded from their ids; null ids count as none."""
     with open(model_file, "rb") as f:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(model)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([table.decode(x or []) for x in batch.column("ids").to_pylist()])],
-                                             names=["doc_id", "text"])
+        for batch in small_batches(batches, "ids"):
+            ids = batch.column("ids")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, table.decode(ids)], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
 def encoded_documents_job(spark, root, model_file: str | None = None):
-    """Each document's number of pieces and a checksum of their ids."""
-    encoded = encode_documents(read_table(spark, root, "documents"), model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"))
+    """Each document's piece ids and the text decoded from them."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_documents(encode_documents(read_table(spark, root, "documents"), model_file), model_file)

@@ -34,11 +34,15 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                   max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Split record batches so that each holds about ``max_bytes`` of text, or one longer document."""
+    """Split record batches so that each holds about ``max_bytes`` of text, or one longer document.
+
+    For a column of lists, ``max_bytes`` is the number of their elements.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):

@@ -3,6 +3,7 @@
 import os
 import struct
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from fundlens.llm import pieces
@@ -71,3 +72,20 @@ def test_ids_equal_those_of_the_library(spark, tmp_path):
         back = {r.doc_id: r.text for r in pieces.decode_documents(encoded, str(model)).collect()}
         assert back == {i: t.replace("▁", " ") for i, t in texts.items()}
     assert pieces.encode_documents(docs.limit(0), MODEL).collect() == []
+
+
+def test_every_document_is_encoded_and_decoded(spark):
+    root = data_dir("sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    library = SentencePieceProcessor(model_file=MODEL)
+    rows = pieces.encoded_documents_job(spark, root).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t.replace("▁", " ") for i, t in texts.items()}
+    assert all(library.decode(r.ids) == r.text for r in rows)
+
+
+def test_decoding_of_any_ids():
+    table = pieces.PieceTable(open(MODEL, "rb").read())
+    a, half = table.segment(["▁a"])[0], table.bytes[0xC3]
+    ids = pa.array([None, a, [], a + [half], [half, table.bytes[0xA9]] + a], pa.list_(pa.int32()))
+    assert table.decode(ids).to_pylist() == ["", "a", "", "a\ufffd", "é a"]
+    assert table.decode(ids[1:2]).to_pylist() == ["a"]
