@@ -53,8 +53,11 @@ def pairs_between_groups(rows: DataFrame, links: DataFrame, comparable: Column,
                .groupBy("key").agg(F.max_by("component", F.struct("k", "component")).alias("largest"),
                                    F.count("*").alias("n_groups")).where("n_groups > 1").select("key", "largest"))
     rest = [c for c in rows.columns if c != "key"]
-    outside = rows.join(largest, "key").where(F.col("component") != F.col("largest")).select("key", F.struct(*rest).alias("x"))
+    outside = rows.join(largest, "key").where(F.col("component") != F.col("largest")).select("key", "largest", F.struct(*rest).alias("x"))
+    # Two ids that are both outside meet twice in a key; it counts once, and all their keys count together.
+    once = (F.col("y.component") == F.col("largest")) | (F.col("x.id") < F.col("y.id"))
     met = (outside.join(rows.select("key", F.struct(*rest).alias("y")), "key")
-           .where((F.col("x.component") != F.col("y.component")) & comparable)
-           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("k"), F.min(F.expr(least)).alias("least")))
-    return met.where("k >= least").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+           .where((F.col("x.component") != F.col("y.component")) & once & comparable)
+           .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+           .agg(F.count("*").alias("k"), F.min(F.expr(least)).alias("least")))
+    return met.where("k >= least").select("a", "b")
