@@ -1,9 +1,9 @@
 """Graph operators on code links: connected components and pointer walks.
 
 Both iterate joins from the Spark driver until a fixed point. Each round's
-result is checkpointed to the shared checkpoint folder, which keeps the plan
-short and lets a lost executor be recovered from the last round, not from the
-start of the loop.
+result is written to the shared checkpoint folder, which keeps the plan short
+and lets a lost executor be recovered from the last round, not from the start
+of the loop.
 """
 
 from __future__ import annotations
@@ -11,31 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.session import RunTables
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component``: smallest vertex reachable through undirected edges.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes, however long the chains are.
+    Randomised contraction: in each round every vertex merges into the one among itself and its neighbours that comes
+    first in a random order, new in each round. On average this halves the vertices left at least, whatever the graph's
+    shape, so a chain of a million links takes some twenty rounds. The merges are then followed back.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = (e.groupBy("a").agg(F.min("b").alias("_m"))
-              .select(F.col("a").alias("vertex"), F.least("a", "_m").alias("label")).checkpoint())
-    changed = True
-    while changed:
-        spread = (e.join(labels.withColumnRenamed("vertex", "b"), "b")
-                  .groupBy("a").agg(F.min("label").alias("_n")).withColumnRenamed("a", "vertex"))
-        step = labels.join(spread, "vertex").select(
-            "vertex", F.col("label").alias("old"), F.least("label", "_n").alias("near"))
-        labels_of = labels.select(F.col("vertex").alias("near"), F.col("label").alias("far"))
-        rounds = step.join(labels_of, "near").select(
-            "vertex", F.least("near", "far").alias("label"), (F.least("near", "far") < F.col("old")).alias("changed"))
-        rounds = rounds.checkpoint()
-        changed = not rounds.where("changed").isEmpty()
-        labels = rounds.drop("changed")
-    return labels.withColumnRenamed("label", "component")
+    with RunTables(edges.sparkSession, "components") as tables:
+        e = tables.keep("edges", e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+        merges = []
+        while not merges or not e.isEmpty():
+            turn = lambda v: F.struct(F.xxhash64(v, F.lit(len(merges))).alias("turn"), F.col(v).alias("v"))
+            first = e.groupBy("a").agg(F.min(turn("b")).alias("b")).select("a", F.least("b", turn("a")).getField("v").alias("into"))
+            merges.append(tables.keep(f"merges {len(merges)}", first))
+            e = tables.keep("edges", e.join(merges[-1], "a").select("b", F.col("into").alias("x"))
+                            .join(merges[-1].withColumnRenamed("a", "b"), "b").where(F.col("x") != F.col("into"))
+                            .select(F.col("x").alias("a"), F.col("into").alias("b")).distinct())
+        last = merges.pop()
+        while merges:
+            last = tables.keep("last", merges.pop().join(last.toDF("into", "last"), "into", "left")
+                               .select("a", F.coalesce("last", "into").alias("into")))
+        smallest = last.groupBy("into").agg(F.min("a").alias("component"))
+        return last.join(smallest, "into").select(F.col("a").alias("vertex"), "component").checkpoint()
 
 
 def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:

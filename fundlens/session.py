@@ -68,3 +68,35 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class RunTables:
+    """Intermediate tables of one loop, each written as Parquet and read back.
+
+    Unlike a checkpoint, a table read back has its real size in Spark's plans; over the rounds of a loop, the estimates
+    that checkpoints hand on multiply until planning takes longer than the work. A name holds one table at a time, and
+    leaving the ``with`` block removes all of them with the folder, which is this object's own.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._paths, self._n = spark, new_run_folder(spark, name), {}, 0
+
+    def keep(self, name: str, df):
+        """Write ``df`` as the table ``name``, in place of the one before, which ``df`` may read."""
+        self._n += 1
+        path, old = f"{self._folder}/{self._n}", self._paths.get(name)
+        df.write.parquet(path)
+        self._paths[name] = path
+        if old:
+            self._remove(old)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def _remove(self, path: str) -> None:
+        hpath = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+    def __enter__(self) -> "RunTables":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._remove(self._folder)

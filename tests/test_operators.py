@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -99,6 +100,19 @@ def test_connected_components_brute_force(spark):
     assert comp == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 5: 5, 30: 30, 31: 30, 32: 30, 33: 30, 34: 30}
 
 
+def test_connected_components_of_a_long_chain_twice(spark):
+    codes = [*range(1000)]
+    random.Random(3).shuffle(codes)
+    links = spark.createDataFrame(list(zip(codes, codes[1:])), "src bigint, dst bigint")
+    once = connected_components(links)
+    # The second search reads what the first returned, with each code's component one higher.
+    again = connected_components(once.select("vertex", (F.col("component") + 1).alias("component")), "vertex", "component")
+    assert {r["component"] for r in once.collect()} == {0}
+    assert {(r["vertex"], r["component"]) for r in again.collect()} == {(c, 0) for c in codes}
+    # Spark's size estimate of the result is that of real rows, not a product over the rounds.
+    assert again._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+
+
 def test_follow_links_stops_on_cycles(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (7, 7), (8, 9)], "code bigint, next_code bigint")
     starts = spark.createDataFrame([(1,), (7,), (8,), (4,)], "code bigint")
