@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes of the characters between terms: ASCII ones other than letters and digits.
+NOT_TERM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -66,15 +68,15 @@ def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
                                             [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def batch_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+def batch_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _IS_SPACE) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of a batch as a dictionary array, and per text the index of its first word (plus the total).
 
-    ``lower`` lower-cases A-Z first.
+    ``lower`` lower-cases A-Z first. ``gaps`` tells for each byte whether it separates words.
     """
     data, offsets = utf8_buffer(texts)
     if lower:
         data = _LOWER[data]
-    solid = ~_IS_SPACE[data]
+    solid = ~gaps[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
