@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def id_bitmap(ids: DataFrame, size: int) -> np.ndarray:
+    """The bytes of a bitmap of ``size`` bits, a power of two, in which the bit of every ``id``, modulo that size, is set."""
+    bit = F.col("id").bitwiseAND(size - 1)
+    words = (ids.select(F.shiftright(bit, 6).alias("word"), F.expr("1L << int(id & 63)").alias("bits"))
+             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
+    bitmap = np.zeros(size // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint8)
+
+
 def shared_keys(rows: DataFrame) -> DataFrame:
     """The rows ``key, id, ...`` whose key belongs to more than one id. Most keys have one, and go after one shuffle."""
     key = Window.partitionBy("key")

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.groups import leader_pairs, pairs_between_groups, shared_keys, small_side
+from fundlens.llm.groups import id_bitmap, leader_pairs, pairs_between_groups, shared_keys, small_side
 from fundlens.llm.words import mix, shingle_sets, small_batches
 from fundlens.operators.graph import connected_components
 from fundlens.session import materialize
@@ -138,16 +138,6 @@ def _prefix_rows(docs: DataFrame, frequent) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, id long, n long")
 
 
-def _bitmap(ids: DataFrame) -> np.ndarray:
-    """The bytes of a bitmap of fixed size in which the bit of every id in ``ids``, modulo that size, is set."""
-    bit = F.pmod(F.col("id"), F.lit(WANTED_BITS))
-    words = (ids.select(F.shiftright(bit, 6).alias("word"), F.expr("1L << int(id & 63)").alias("bits"))
-             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
-    bitmap = np.zeros(WANTED_BITS // 64, dtype=np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint8)
-
-
 def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
     """``set_id, shingles, first1, ...``: the sets named in ``pairs``, and their prefixes under the other orders.
 
@@ -156,7 +146,7 @@ def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataF
     """
     named = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     picked = materialize(sets.join(named, "set_id", "left_semi").select("example"))
-    wanted = _bitmap(picked.select(F.col("example").alias("id")))
+    wanted = id_bitmap(picked.select(F.col("example").alias("id")), WANTED_BITS)
     lists = ["shingles", *(f"first{k}" for k in range(1, FILTER_ORDERS))]
     schema = pa.schema([("example", pa.int64()), ("set_id", pa.int64()), *((x, pa.list_(pa.int64())) for x in lists)])
 
