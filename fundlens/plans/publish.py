@@ -15,8 +15,7 @@ from fundlens.plans.quality import dedup_exact
 from fundlens.plans.returns import DEFAULT_RULES, ReturnRules, fund_trailing_return
 from fundlens.session import checkpoint_root, new_run_folder
 from fundlens.sources.files import overwrite_partitions, require_new_path, write_pairs_text, write_text_lines
-from fundlens.sources.hashes import (CONF_PREFIX, FolderHashStore, RedisHashStore, read_folder_hash,
-                                     write_hash)
+from fundlens.sources.hashes import CONF_PREFIX, FolderHashStore, RedisHashStore, write_hash
 from fundlens.sources.jdbc import JdbcConnection, read_fund_tables_jdbc
 from fundlens.sources.landing import last_applied_mark, merge_batch
 from fundlens.tables import FundTables, read_fund_tables, read_table
@@ -70,12 +69,6 @@ def hash_store_from_conf(spark: SparkSession, name: str):
     return FolderHashStore(folder)
 
 
-def _read_back(spark: SparkSession, store, name: str, pairs: DataFrame) -> DataFrame:
-    if isinstance(store, FolderHashStore):
-        return read_folder_hash(spark, store, name).join(pairs.select("field"), "field", "left_semi")
-    return pairs
-
-
 def nav_row_count_pairs(net_value: DataFrame) -> DataFrame:
     """``field, value``: each NAV code and its number of rows, as text."""
     return (net_value.groupBy("inner_code").agg(F.count(F.lit(1)).alias("n"))
@@ -139,7 +132,7 @@ def fund_return_publish_job(spark, root, name: str = DEFAULT_HASH_NAME):
     checkpoint_root(spark)
     store = hash_store_from_conf(spark, name)
     pairs = publish_returns(read_fund_tables(spark, root), store, name)
-    return _read_back(spark, store, name, pairs)
+    return store.read_fields(pairs, name)
 
 
 def hash_sink_job(spark, root, name: str = "navRowCounts"):
@@ -147,7 +140,7 @@ def hash_sink_job(spark, root, name: str = "navRowCounts"):
     store = hash_store_from_conf(spark, name)
     pairs = nav_row_count_pairs(read_table(spark, root, "net_value")).checkpoint(eager=True)
     write_hash(pairs, name, store)
-    return _read_back(spark, store, name, pairs)
+    return store.read_fields(pairs, name)
 
 
 def text_sink_job(spark, root):

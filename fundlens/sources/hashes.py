@@ -8,9 +8,10 @@ hash.
 
 Two stores implement :class:`HashStore`:
 
-* :class:`RedisHashStore` sends ``HSET`` batches to a Redis server, one client
-  per task; the client library is imported only inside tasks, and host, port,
-  password and database number come from ``spark.fundlens.hash.*``.
+* :class:`RedisHashStore` sends ``HSET`` batches to a Redis server and reads
+  fields back with ``HMGET``, one client per task. Host, port, password and
+  database number come from ``spark.fundlens.hash.*``. The caller may pass the
+  function that makes a client from them, for a cluster, a pool or a test.
 * :class:`FolderHashStore` keeps a hash as versions below a shared folder: each
   upsert is one Spark write of a new ``v=<version>`` folder (committed by
   Spark's file commit protocol, so a failed write leaves no partial version),
@@ -23,8 +24,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
-from typing import Iterable, Iterator, Protocol
+from typing import Any, Callable, Iterable, Iterator, Protocol
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ CONF_PREFIX = "spark.fundlens.hash."
 class HashStore(Protocol):
     def write(self, pairs: DataFrame, name: str, batch_size: int) -> None: ...
 
+    def read_fields(self, fields: DataFrame, name: str) -> DataFrame:
+        """``field, value``: what the hash ``name`` holds now for the ``field`` column of ``fields``."""
+
 
 def _batches(rows: Iterable, size: int) -> Iterator[dict[str, str]]:
     batch: dict[str, str] = {}
@@ -48,12 +53,20 @@ def _batches(rows: Iterable, size: int) -> Iterator[dict[str, str]]:
         yield batch
 
 
+def redis_client(host: str, port: int, password: str | None, db: int):
+    """A client of the ``redis`` library, which only tasks need to have."""
+    import redis
+
+    return redis.Redis(host=host, port=port, password=password, db=db, decode_responses=True)
+
+
 @dataclass(frozen=True)
 class RedisHashStore:
     host: str
     port: int = 6379
     password: str | None = field(default=None, repr=False)
     db: int = 0
+    connect: Callable[[str, int, str | None, int], Any] = redis_client
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> "RedisHashStore":
@@ -64,23 +77,38 @@ class RedisHashStore:
                    password=spark.conf.get(CONF_PREFIX + "password", None),
                    db=int(spark.conf.get(CONF_PREFIX + "db", "0")))
 
+    def _client(self) -> Callable[[], Any]:
+        connect, settings = self.connect, (self.host, self.port, self.password, self.db)
+        return lambda: connect(*settings)
+
     def write(self, pairs: DataFrame, name: str, batch_size: int) -> None:
-        settings = (self.host, self.port, self.password, self.db)
+        client_of_task = self._client()
 
         def send(rows):
-            import redis
-
-            client = redis.Redis(host=settings[0], port=settings[1], password=settings[2], db=settings[3])
+            client = client_of_task()
             try:
                 for batch in _batches(rows, batch_size):
-                    pipe = client.pipeline(transaction=False)
-                    pipe.hset(name, mapping=batch)
-                    pipe.execute()
+                    client.hset(name, mapping=batch)
             finally:
                 client.close()
 
         pairs.foreachPartition(send)
 
+    def read_fields(self, fields: DataFrame, name: str) -> DataFrame:
+        client_of_task = self._client()
+
+        def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            client = client_of_task()
+            try:
+                for frame in frames:
+                    if len(frame):
+                        found = frame.assign(value=client.hmget(name, frame["field"].tolist()))
+                        yield found[found["value"].notna()]
+            finally:
+                client.close()
+
+        return fields.select("field").mapInPandas(fetch, "field string, value string")
+
 
 @dataclass(frozen=True)
 class FolderHashStore:
@@ -104,6 +132,9 @@ class FolderHashStore:
         w = Window.partitionBy("field").orderBy(F.col("v").desc())
         return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("field", "value")
 
+    def read_fields(self, fields: DataFrame, name: str) -> DataFrame:
+        return self.read(fields.sparkSession, name).join(fields.select("field"), "field", "left_semi")
+
 
 def check_unique_fields(pairs: DataFrame, field_col: str = "field") -> None:
     """Raise when any field occurs more than once (or is NULL)."""
@@ -124,8 +155,3 @@ def write_hash(pairs: DataFrame, name: str, store: HashStore, field_col: str = "
     check_unique_fields(pairs, field_col)
     rows = pairs.select(F.col(field_col).cast("string").alias("field"), F.col(value_col).cast("string").alias("value"))
     store.write(rows, name, batch_size)
-
-
-def read_folder_hash(spark: SparkSession, store: FolderHashStore, name: str) -> DataFrame:
-    """``field, value`` of a folder-kept hash."""
-    return store.read(spark, name)

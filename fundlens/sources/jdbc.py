@@ -4,8 +4,8 @@
 * :func:`read_partitioned` runs one SQL template once per caller-defined
   partition, binding each partition's parameters as typed literals; each
   partition is its own task and the result is their bag union.
-* :func:`read_table_split` reads a whole table split by a numeric code column
-  into non-overlapping ranges, one task per range.
+* :func:`read_split` reads a table, or the rows that match a condition, in
+  non-overlapping parts of like row counts, one task per part.
 
 Every reader takes a :class:`JdbcConnection`, whose settings fall back to the
 Spark configuration keys ``spark.fundlens.jdbc.{url,database,user,password,driver}``.
@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.sources.ranges import even_parts
 from fundlens.tables import FUND_SOURCES, SOURCE_SCHEMAS, FundTables
 
 CONF_PREFIX = "spark.fundlens.jdbc."
@@ -95,22 +96,42 @@ def _lower_names(df: DataFrame, lowercase_names: bool) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+_WITH_TOKENS = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|\[[^\]]*\]|--[^\n]*|/\*.*?\*/|[()]|\bselect\b""", re.I | re.S)
+
+
+def split_with(sql: str) -> tuple[str, str]:
+    """A query text opening with WITH as its common table expressions and the SELECT that follows; others whole.
+
+    Spark wraps a query text in a subquery, where some databases accept no WITH; it has to stand before.
+    """
+    depth = 0
+    if re.match(r"\s*with\b", sql, re.I):
+        for token in _WITH_TOKENS.finditer(sql):
+            depth += {"(": 1, ")": -1}.get(token[0], 0)
+            if depth == 0 and token[0].lower() == "select":
+                return sql[:token.start()], sql[token.start():]
+    return "", sql
+
+
 def read_query(spark: SparkSession, conn: JdbcConnection, sql: str, schema: str | None = None,
                fetch_size: int | None = None, lowercase_names: bool = False) -> DataFrame:
     """All rows of one SQL query, typed as the database types them (or by ``schema``).
 
     ``schema`` is a Spark DDL list of column types applied as ``customSchema``.
-    Many databases report upper-case names; ``lowercase_names`` folds them.
+    Many databases report upper-case names; ``lowercase_names`` folds them. The
+    text may be any query the database accepts, also one opening with WITH.
     """
-    df = _reader(spark, conn, schema, fetch_size).option("query", sql).load()
+    tables, query = split_with(sql)
+    reader = _reader(spark, conn, schema, fetch_size).option("query", query)
+    df = (reader.option("prepareQuery", tables) if tables else reader).load()
     return _lower_names(df, lowercase_names)
 
 
 _PARAM = re.compile(r":([A-Za-z_][A-Za-z0-9_]*)")
 
 
-def sql_literal(value) -> str:
-    """A typed, escaped SQL literal for a bound parameter.
+def sql_literal(value, url: str = "") -> str:
+    """A typed SQL literal for a bound parameter, escaped as the database of ``url`` reads it.
 
     Integers, finite floats, decimals, strings, dates and timestamps are
     accepted; dates and timestamps use the JDBC escape syntax every driver
@@ -129,7 +150,10 @@ def sql_literal(value) -> str:
             raise TypeError("cannot bind a non-finite decimal")
         return format(value, "f")
     if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
+        text = "'" + value.replace("'", "''") + "'"
+        if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            return text.replace("\\", "\\\\")  # a backslash escapes there
+        return "N" + text if url.startswith("jdbc:sqlserver:") else text  # other literals lose characters outside its code page
     if isinstance(value, dt.datetime):
         return "{ts '" + value.strftime("%Y-%m-%d %H:%M:%S.%f") + "'}"
     if isinstance(value, dt.date):
@@ -137,13 +161,13 @@ def sql_literal(value) -> str:
     raise TypeError(f"cannot bind a parameter of type {type(value).__name__}")
 
 
-def render_template(template: str, params: dict) -> str:
+def render_template(template: str, params: dict, url: str = "") -> str:
     """Replace each ``:name`` of ``template`` by the literal of ``params[name]``."""
     def replace(match: re.Match) -> str:
         name = match.group(1)
         if name not in params:
             raise KeyError(f"no value for parameter {name!r}")
-        return sql_literal(params[name])
+        return sql_literal(params[name], url)
     return _PARAM.sub(replace, template)
 
 
@@ -157,7 +181,7 @@ def read_partitioned(spark: SparkSession, conn: JdbcConnection, template: str, p
     """
     if not partitions:
         raise ValueError("at least one partition is required")
-    parts = [read_query(spark, conn, render_template(template, p), schema, fetch_size, lowercase_names)
+    parts = [read_query(spark, conn, render_template(template, p, conn.url), schema, fetch_size, lowercase_names)
              for p in partitions]
     out = parts[0]
     for part in parts[1:]:
@@ -165,75 +189,68 @@ def read_partitioned(spark: SparkSession, conn: JdbcConnection, template: str, p
     return out
 
 
-def read_table_split(spark: SparkSession, conn: JdbcConnection, table: str, column: str, num_partitions: int,
-                     schema: str | None = None, fetch_size: int | None = None,
-                     lowercase_names: bool = False, push_down: bool = True) -> DataFrame:
-    """A whole table read in ``num_partitions`` non-overlapping ranges of ``column``.
-
-    The range bounds come from one ``min``/``max`` query. Spark's ranges are
-    half-open strides whose first and last are open-ended and the first also
-    takes NULLs, so every row is read exactly once. ``push_down=False`` keeps
-    later filters in Spark, for databases that cannot compare some column
-    types (Derby's CLOB strings, for one).
-    """
-    bounds = read_query(spark, conn, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").collect()[0]
-    reader = _reader(spark, conn, schema, fetch_size, push_down).option("dbtable", table)
-    if bounds[0] is not None and bounds[1] is not None and num_partitions > 1 and bounds[1] > bounds[0]:
-        reader = (reader.option("partitionColumn", column).option("lowerBound", str(int(bounds[0])))
-                  .option("upperBound", str(int(bounds[1]) + 1)).option("numPartitions", str(num_partitions)))
-    return _lower_names(reader.load(), lowercase_names)
+def _counting(spark: SparkSession, conn: JdbcConnection):
+    return lambda sql: [tuple(r) for r in read_query(spark, conn, sql).collect()]
 
 
-def read_where_split(spark: SparkSession, conn: JdbcConnection, table: str, condition: str | None, column: str,
-                     num_partitions: int, schema: str | None = None, fetch_size: int | None = None,
-                     lowercase_names: bool = False) -> DataFrame:
-    """Rows of ``table`` matching ``condition``, read in parallel by ranges of ``column``.
+def code_ranges(spark: SparkSession, conn: JdbcConnection, table: str, column: str, num_partitions: int) -> list[dict]:
+    """At most ``num_partitions`` ranges ``lo, hi`` (excluded) that cover every value of an integer column exactly once.
 
-    One task per range ``[lo, hi)`` of the column's values plus one for its
-    NULLs; the predicates never overlap, so every row is read exactly once.
+    They hold like numbers of rows, as far as whole values can. Use them as the partitions of a template.
     """
-    where = f"({condition})" if condition else "1 = 1"
-    bounds = read_query(spark, conn, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {where}"
-                        ).collect()[0]
-    predicates = [f"{where} AND {column} IS NULL"]
-    if bounds[0] is not None:
-        predicates += [f"{where} AND {column} >= {sql_literal(r['lo'])} AND {column} < {sql_literal(r['hi'])}"
-                       for r in code_ranges(int(bounds[0]), int(bounds[1]) + 1, num_partitions)]
-    opts = conn.options()
-    url = opts.pop("url")
+    query = _counting(spark, conn)
+    lo, hi = query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")[0]
+    if lo is None:
+        return [{"lo": 0, "hi": 0}]
+    parts = even_parts(query, table, [column], num_partitions, lo=int(lo), hi=int(hi) + 1)
+    return [{"lo": p[0].lo, "hi": p[-1].hi} for p in parts]
+
+
+def read_split(spark: SparkSession, conn: JdbcConnection, table: str, columns: list[str], num_partitions: int,
+               condition: str | None = None, schema: str | None = None, fetch_size: int | None = None,
+               lowercase_names: bool = False, push_down: bool = True) -> DataFrame:
+    """The rows of ``table`` matching ``condition``, read by at most ``num_partitions`` tasks with like numbers of rows.
+
+    Parts are cut by the first of the integer ``columns``; a value that holds more than a task's share is cut by the
+    next. They never overlap and leave no gap, NULLs included, so every row is read exactly once. ``push_down=False``
+    keeps later filters in Spark, for databases that cannot compare some column types (Derby's CLOB strings, for one).
+    """
+    parts = even_parts(_counting(spark, conn), table, columns, num_partitions, f"({condition})" if condition else "")
+    options = {k: v for k, v in conn.options().items() if k != "url"}
     size = default_fetch_size(conn.url, fetch_size)
-    if size is not None:
-        opts["fetchsize"] = str(size)
-    if schema:
-        opts["customSchema"] = schema
-    return _lower_names(spark.read.jdbc(url, table, predicates=predicates, properties=opts), lowercase_names)
+    for name, value in (("fetchsize", size), ("customSchema", schema), ("pushDownPredicate", str(push_down).lower())):
+        if value is not None:
+            options[name] = str(value)
+    predicates = [" OR ".join(f"({p.condition()})" for p in own) for own in parts]
+    return _lower_names(spark.read.jdbc(conn.options()["url"], table, predicates=predicates, properties=options), lowercase_names)
+
+
+def split_columns(table: str) -> list[str]:
+    """The columns by which a source table is cut: its code, then the row id where it has one."""
+    return ["inner_code", *(["id"] if SOURCE_SCHEMAS[table].startswith("id ") else [])]
 
 
 def read_fund_tables_jdbc(spark: SparkSession, conn: JdbcConnection, num_partitions: int = 8,
                           name_case=str.upper, push_down: bool = True) -> FundTables:
     """The eight fund source tables read from the vendor database.
 
-    Each table is read whole with its declared column types, split into
-    ``num_partitions`` non-overlapping ranges of ``inner_code``; column names
-    come back lower-case. ``name_case`` maps names to the database's identifier
+    Each table is read whole with its declared column types, by ``num_partitions``
+    tasks with like numbers of rows; column names come back lower-case. ``name_case`` maps names to the database's identifier
     case. The result feeds the same jobs as the Parquet tables.
     """
     frames = {}
     for table in FUND_SOURCES:
-        df = read_table_split(spark, conn, name_case(table), name_case("inner_code"), num_partitions,
-                              schema=SOURCE_SCHEMAS[table], lowercase_names=True, push_down=push_down)
+        df = read_split(spark, conn, name_case(table), [name_case(c) for c in split_columns(table)], num_partitions,
+                        schema=SOURCE_SCHEMAS[table], lowercase_names=True, push_down=push_down)
         frames[table] = df.select(*[c.split()[0] for c in SOURCE_SCHEMAS[table].split(", ")])
     return FundTables(**frames)
 
 
-def typed_projection(df: DataFrame) -> DataFrame:
-    """The NAV scan shaped as ``id, inner_code, nav_date, nav``: calendar date and double value."""
-    return df.select("id", "inner_code", F.to_date("end_date").alias("nav_date"),
-                     F.col("unit_nv").cast("double").alias("nav"))
+# The NAV scan with a calendar date and a double value: name, type and source column.
+NAV_SHAPE = [("id", "bigint", "id"), ("inner_code", "bigint", "inner_code"), ("nav_date", "date", "end_date"),
+             ("nav", "double", "unit_nv")]
 
 
-def code_ranges(lo: int, hi: int, n: int) -> list[dict]:
-    """``n`` half-open ranges ``[lo, hi)`` that together cover ``lo`` up to ``hi`` exactly once."""
-    step = max(1, math.ceil((hi - lo) / n))
-    edges = sorted({min(lo + i * step, hi) for i in range(n)} | {hi})
-    return [{"lo": a, "hi": b} for a, b in zip(edges[:-1], edges[1:])] or [{"lo": lo, "hi": hi}]
+def shape_rows(df: DataFrame, shape: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """The caller's columns, each a name, a type and the column it comes from; without a shape, ``df`` as it is."""
+    return df if shape is None else df.select(*(F.col(source).cast(kind).alias(name) for name, kind, source in shape))

@@ -7,10 +7,11 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from fundlens.sources.jdbc import (MYSQL_STREAMING_FETCH_SIZE, JdbcConnection, code_ranges, default_fetch_size,
-                                   read_partitioned, read_query, read_table_split, read_where_split,
-                                   render_template, sql_literal)
+from fundlens.sources.jdbc import (MYSQL_STREAMING_FETCH_SIZE, NAV_SHAPE, JdbcConnection, code_ranges, default_fetch_size,
+                                   read_partitioned, read_query, read_split, render_template, shape_rows, split_with,
+                                   sql_literal)
 from fundlens.sources.landing import extract_increment, read_landing
 
 
@@ -20,6 +21,8 @@ def test_literals_are_typed_and_escaped():
     assert sql_literal("O'Brien") == "'O''Brien'"
     assert sql_literal(dt.date(2016, 2, 29)) == "{d '2016-02-29'}"
     assert sql_literal(dt.datetime(2016, 2, 29, 1, 2, 3)) == "{ts '2016-02-29 01:02:03.000000'}"
+    assert sql_literal("a\\' b", "jdbc:mysql://h/d") == "'a\\\\'' b'"
+    assert sql_literal("基金", "jdbc:sqlserver://h") == "N'基金'"
     for bad in (True, None, [1], float("nan")):
         with pytest.raises(TypeError):
             sql_literal(bad)
@@ -51,10 +54,10 @@ def test_connection_from_conf_hides_password(spark):
         spark.conf.unset("spark.fundlens.jdbc.password")
 
 
-def test_code_ranges_cover_once():
-    ranges = code_ranges(3, 100, 16)
-    covered = [c for r in ranges for c in range(r["lo"], r["hi"])]
-    assert covered == list(range(3, 100))
+def test_common_table_expressions_stand_before_the_query():
+    tables = "WITH a AS (SELECT ')' AS x -- select (\n FROM t), \"select\" AS (SELECT /* ) */ 1 AS y)\n"
+    assert split_with(tables + "select * from a") == (tables, "select * from a")
+    assert split_with("select 'with' from a") == ("", "select 'with' from a")
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +87,9 @@ def test_query_scan_keeps_types_and_repeats(spark, derby):
 def test_partitioned_scan_is_bag_union(spark, derby):
     conn, df = derby
     template = "select id, inner_code, end_date, unit_nv from nav where inner_code >= :lo and inner_code < :hi"
-    parts = code_ranges(1, 35, 4)
+    parts = code_ranges(spark, conn, "NAV", "INNER_CODE", 4)
+    assert parts[0]["lo"] == 1 and parts[-1]["hi"] == 35 and len(parts) > 2
+    assert all(a["hi"] == b["lo"] for a, b in zip(parts, parts[1:]))
     out = read_partitioned(spark, conn, template, parts)
     assert out.rdd.getNumPartitions() == len(parts)
     assert _sorted(out) == _sorted(df.where("INNER_CODE IS NOT NULL"))
@@ -94,26 +99,70 @@ def test_partitioned_scan_is_bag_union(spark, derby):
 
 def test_split_scan_reads_every_row_once(spark, derby):
     conn, df = derby
-    out = read_table_split(spark, conn, "NAV", "INNER_CODE", 4, schema="UNIT_NV decimal(18,4)")
+    out = read_split(spark, conn, "NAV", ["INNER_CODE"], 4, schema="UNIT_NV decimal(18,4)")
     assert out.rdd.getNumPartitions() == 4
     assert _sorted(out) == _sorted(df)
 
 
 def test_where_split_reads_matching_rows_once(spark, derby):
     conn, df = derby
-    out = read_where_split(spark, conn, "NAV", "ID > 3", "INNER_CODE", 3)
+    out = read_split(spark, conn, "NAV", ["INNER_CODE"], 3, "ID > 3")
     assert out.rdd.getNumPartitions() >= 2
     assert _sorted(out) == _sorted(df.where("ID > 3"))
 
 
+def test_parts_of_clustered_codes_hold_like_numbers_of_rows(spark, derby):
+    conn, _ = derby
+    # Most codes lie close together, one far away; code 7 holds a third of the rows, and many rows have no code.
+    codes = [7] * 4000 + [10**12] * 10 + [None] * 2000 + [i % 500 + 100 for i in range(6000)]
+    df = spark.createDataFrame(list(enumerate(codes)), "ID bigint, INNER_CODE bigint")
+    df.write.format("jdbc").options(**conn.options()).option("dbtable", "CLUSTERED").mode("overwrite").save()
+    out = read_split(spark, conn, "CLUSTERED", ["INNER_CODE", "ID"], 12)
+    sizes = [r["n"] for r in out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == out.rdd.getNumPartitions() <= 12 and max(sizes) <= 2 * sum(sizes) / len(sizes)
+    assert _sorted(out) == _sorted(df)
+    ranges = code_ranges(spark, conn, "CLUSTERED", "INNER_CODE", 5)
+    held = [df.where(F.col("INNER_CODE").between(r["lo"], r["hi"] - 1)).count() for r in ranges]
+    assert sum(held) == len(codes) - 2000 and max(held) <= 4000
+    assert read_split(spark, conn, "CLUSTERED", ["INNER_CODE"], 4, "ID < 0").count() == 0
+
+
+def test_rows_take_the_callers_shape(spark, derby):
+    conn, df = derby
+    rows = read_query(spark, conn, "select * from nav", lowercase_names=True)
+    assert shape_rows(rows).schema == rows.schema
+    shaped = shape_rows(rows, NAV_SHAPE)
+    assert shaped.dtypes == [("id", "bigint"), ("inner_code", "bigint"), ("nav_date", "date"), ("nav", "double")]
+    assert shaped.where("id = 2").first()[2:] == (dt.date(2016, 1, 3), 0.5)
+
+
+def test_query_texts_land_with_the_callers_columns(spark, derby):
+    import tempfile
+
+    from fundlens.sources.extract import NamedQuery, extract_queries, landed_row_counts
+
+    conn, df = derby
+    queries = [NamedQuery("by_code", "select inner_code, count(*) as n from nav group by inner_code", [("code", "bigint"), ("n", "int")]),
+               NamedQuery("navs", "select inner_code, unit_nv from nav", [("code", "bigint"), ("nav", "decimal(18,4)")])]
+    out = tempfile.mkdtemp(prefix="queries-")
+    for _ in range(2):  # a second run replaces the tables
+        landed = extract_queries(spark, queries, out, conn)
+    assert landed["by_code"].dtypes == [("code", "bigint"), ("n", "int")]
+    assert _sorted(landed["navs"]) == _sorted(df.select("INNER_CODE", "UNIT_NV"))
+    counts = {(r["query_name"], r["code"]): r["n_rows"] for r in landed_row_counts(landed).collect()}
+    assert counts["navs", 13] == 3 and counts["by_code", 13] == 1 and counts["navs", None] == 1
+    with pytest.raises(ValueError):
+        extract_queries(spark, [NamedQuery("x", "select id from nav", [])], out, conn)
+
+
 def test_incremental_extract_lands_each_row_once(spark, derby):
     import tempfile
 
     conn, df = derby
     landing = tempfile.mkdtemp(prefix="landing-") + "/nav"
-    first = extract_increment(spark, conn, "NAV", "END_DATE", landing, split_column="INNER_CODE", num_partitions=3)
+    first = extract_increment(spark, conn, "NAV", "END_DATE", landing, split_columns=["INNER_CODE"], num_partitions=3)
     assert first == df.count()
-    assert extract_increment(spark, conn, "NAV", "END_DATE", landing, split_column="INNER_CODE") == 0
+    assert extract_increment(spark, conn, "NAV", "END_DATE", landing, split_columns=["INNER_CODE"]) == 0
     assert _sorted(read_landing(spark, landing).select("id", "inner_code", "end_date", "unit_nv")) == _sorted(df)
 
 
@@ -124,14 +173,14 @@ def test_rows_arriving_during_an_extract_wait_for_the_next(spark, derby, monkeyp
 
     conn, df = derby
     conditions = []
-    read = landing.read_where_split
+    read = landing.read_split
 
-    def spy(spark, conn, table, condition, *args, **kwargs):
+    def spy(spark, conn, table, columns, num_partitions, condition, **kwargs):
         conditions.append(condition)
-        return read(spark, conn, table, condition, *args, **kwargs)
+        return read(spark, conn, table, columns, num_partitions, condition, **kwargs)
 
-    monkeypatch.setattr(landing, "read_where_split", spy)
-    extract_increment(spark, conn, "NAV", "END_DATE", tempfile.mkdtemp(prefix="landing-") + "/nav", split_column="INNER_CODE")
+    monkeypatch.setattr(landing, "read_split", spy)
+    extract_increment(spark, conn, "NAV", "END_DATE", tempfile.mkdtemp(prefix="landing-") + "/nav", split_columns=["INNER_CODE"])
     newest = df.agg({"end_date": "max"}).first()[0]
     assert f"END_DATE <= {{ts '{newest:%Y-%m-%d %H:%M:%S.%f}'}}" in conditions[0]
 

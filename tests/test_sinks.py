@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import unicodedata
@@ -13,12 +14,12 @@ import pytest
 from fundlens.plans.quality import fund_master_clean
 from fundlens.sources.files import (overwrite_partitions, read_current, replace_table, write_pairs_text,
                                     write_text_lines)
-from fundlens.sources.hashes import FolderHashStore, RedisHashStore, read_folder_hash, write_hash
+from fundlens.sources.hashes import FolderHashStore, RedisHashStore, write_hash
 from tests.frames import frame
 
 
 def _hash(spark, store, name):
-    return {r["field"]: r["value"] for r in read_folder_hash(spark, store, name).collect()}
+    return {r["field"]: r["value"] for r in store.read(spark, name).collect()}
 
 
 def test_hash_upserts_and_keeps_other_fields(spark):
@@ -44,6 +45,48 @@ def test_redis_settings_hide_password():
     assert "made-up-secret-for-test" not in repr(store)
 
 
+def test_redis_batches_and_read_back(spark):
+    folder = tempfile.mkdtemp(prefix="hash-commands-")
+
+    def connect(host, port, password, db):
+        """Stands in for a Redis client: keeps every command as a file, from whichever process it comes."""
+        import json
+        import os
+        import time
+        import uuid
+
+        class Client:
+            def hset(self, name, mapping):
+                with open(f"{folder}/{time.time_ns()}-{uuid.uuid4().hex}", "w") as f:
+                    json.dump([host, port, db, name, mapping], f)
+
+            def hmget(self, name, fields):
+                held = {}
+                for path in sorted(os.listdir(folder)):
+                    with open(f"{folder}/{path}") as f:
+                        *_, own, mapping = json.load(f)
+                    held.update(mapping if own == name else {})
+                return [held.get(x) for x in fields]
+
+            def close(self):
+                pass
+
+        return Client()
+
+    store = RedisHashStore(host="h", port=7, db=2, connect=connect)
+    pairs = spark.range(25).selectExpr("cast(id as string) field", "cast(id * 2 as string) value").repartition(2)
+    write_hash(pairs, "n", store, batch_size=10)
+    write_hash(pairs.where("field = 3").withColumn("value", F.lit("new")), "n", store)
+    commands = []
+    for path in sorted(os.listdir(folder)):
+        with open(f"{folder}/{path}") as f:
+            commands.append(json.load(f))
+    assert all(c[:4] == ["h", 7, 2, "n"] for c in commands) and max(len(c[4]) for c in commands) == 10
+    assert sum(len(c[4]) for c in commands) == 26
+    asked = spark.createDataFrame([("3",), ("4",), ("missing",)], "field string")
+    assert {tuple(r) for r in store.read_fields(asked, "n").collect()} == {("3", "new"), ("4", "8")}
+
+
 def test_text_sink_lines_and_path_checks(spark):
     root = tempfile.mkdtemp(prefix="text-")
     df = spark.createDataFrame([(9001, None), (12, 3)], "k bigint, v bigint")

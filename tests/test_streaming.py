@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from fundlens.plans.publish import publish_returns
-from fundlens.sources.hashes import FolderHashStore, read_folder_hash
+from fundlens.sources.hashes import FolderHashStore
 from fundlens.streaming.nav import (iopv_minute_bars, latest_nav, read_bars, read_latest, read_table_stream,
                                     start_upsert_stream)
 from fundlens.streaming.refresh import start_return_refresh
@@ -79,10 +79,10 @@ def test_return_refresh_equals_batch_publish(spark):
     frame(spark, "adjusting_factor", fac_rows[1:]).write.mode("append").parquet(fac_src)
     _run(start_return_refresh(spark, read_table_stream(spark, nav_src, "net_value"),
                               read_table_stream(spark, fac_src, "adjusting_factor"), tables, **args))
-    streamed = {r["field"]: r["value"] for r in read_folder_hash(spark, store, "h").collect()}
+    streamed = {r["field"]: r["value"] for r in store.read(spark, "h").collect()}
     batch_store = FolderHashStore(os.path.join(root, "batch"))
     publish_returns(tables, batch_store, "h")
-    batch = {r["field"]: r["value"] for r in read_folder_hash(spark, batch_store, "h").collect()}
+    batch = {r["field"]: r["value"] for r in batch_store.read(spark, "h").collect()}
     assert streamed == batch and len(batch) == 15
 
 
