@@ -5,7 +5,8 @@ under their own names. Tests run them in DuckDB and compare with the Spark jobs.
 They use DuckDB's ``ASOF LEFT JOIN`` for the backward as-of lookups.
 """
 
-_CHAIN = """
+# Eligible pairs and the codes their values come from.
+RESOLVED_CODES = """
 universe AS (
   SELECT DISTINCT s.related_code AS market_code, s.inner_code AS fund_code
   FROM security_main s
@@ -34,7 +35,10 @@ resolved AS (
   LEFT JOIN rel r ON r.code = u.market_code
   WHERE NOT COALESCE(i.code IS NOT NULL AND i.inception IS NULL AND r.code IS NOT NULL
                      AND r.related_min IS NULL, FALSE)
-),
+)
+"""
+
+_CHAIN = RESOLVED_CODES + """,
 last_dated AS (
   SELECT inner_code AS code, MAX(CAST(end_date AS DATE)) AS end_date
   FROM net_value WHERE end_date IS NOT NULL GROUP BY inner_code

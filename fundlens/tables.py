@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column lists and types of the eight source tables the fund jobs read, plus the
-# code dictionary. Dates are timestamps without time zone; NAVs are exact decimals.
+# Column lists and types of the eight source tables the fund jobs read, plus
+# dividends, the exchange calendar and the code dictionary. Dates are timestamps without time zone; NAVs are exact decimals.
 SOURCE_SCHEMAS: dict[str, str] = {
     "fund_basic": "inner_code bigint, fund_code string, fund_abbr string, fund_name string, "
                   "company_name string, update_time timestamp_ntz",
@@ -31,6 +31,9 @@ SOURCE_SCHEMAS: dict[str, str] = {
                          "update_time timestamp_ntz",
     "issue_listing": "inner_code bigint, par_value decimal(18,4), issue_price decimal(18,4), "
                      "issue_start_date timestamp_ntz, listed_date timestamp_ntz",
+    "fund_dividend": "id bigint, inner_code bigint, ex_date timestamp_ntz, cash_per_unit decimal(18,4), "
+                     "update_time timestamp_ntz",
+    "trading_calendar": "calendar_date timestamp_ntz, is_open boolean",
     "type_codes": "type_code string, code_kind string, type_name string",
 }
 
