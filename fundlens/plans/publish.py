@@ -33,13 +33,21 @@ def publish_returns(t: FundTables, store, name: str = DEFAULT_HASH_NAME,
                     rules: ReturnRules = DEFAULT_RULES) -> DataFrame:
     """Compute trailing returns and upsert one field per fund into hash ``name``.
 
-    The pairs are computed once and checkpointed, so the uniqueness check and
-    the write read the same rows without recomputing the plan. Returns the
-    published pairs.
+    One plan computes the pairs. They stay in executor memory between the check
+    that no field repeats and the write, and are computed again where an
+    executor is lost. Returns this run's fields as the hash holds them.
     """
-    pairs = return_pairs(fund_trailing_return(t, rules)).checkpoint(eager=True)
-    write_hash(pairs, name, store)
-    return pairs
+    return _write_and_read_back(return_pairs(fund_trailing_return(t, rules)), store, name)
+
+
+def _write_and_read_back(pairs: DataFrame, store, name: str) -> DataFrame:
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.persist()
+    try:
+        write_hash(pairs, name, store)
+        return store.read_fields(pairs, name).checkpoint(eager=True)
+    finally:
+        pairs.unpersist()
 
 
 def publish_from_database(spark: SparkSession, name: str = DEFAULT_HASH_NAME, conn: JdbcConnection | None = None,
@@ -131,16 +139,13 @@ def merge_deliveries(spark: SparkSession, net_value: DataFrame, table_path: str,
 def fund_return_publish_job(spark, root, name: str = DEFAULT_HASH_NAME):
     checkpoint_root(spark)
     store = hash_store_from_conf(spark, name)
-    pairs = publish_returns(read_fund_tables(spark, root), store, name)
-    return store.read_fields(pairs, name)
+    return publish_returns(read_fund_tables(spark, root), store, name)
 
 
 def hash_sink_job(spark, root, name: str = "navRowCounts"):
     checkpoint_root(spark)
     store = hash_store_from_conf(spark, name)
-    pairs = nav_row_count_pairs(read_table(spark, root, "net_value")).checkpoint(eager=True)
-    write_hash(pairs, name, store)
-    return store.read_fields(pairs, name)
+    return _write_and_read_back(nav_row_count_pairs(read_table(spark, root, "net_value")), store, name)
 
 
 def text_sink_job(spark, root):

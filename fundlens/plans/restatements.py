@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import calendar_date, guarded_return, latest_of, months_before, unpack_value
 from fundlens.plans.returns import DEFAULT_RULES, ReturnRules, code_inception, dated_nav, par_values, resolve_codes
+from fundlens.session import materialize
 from fundlens.tables import FundTables, read_fund_tables
 
 SIDES = ("end", "start")
@@ -52,7 +53,7 @@ def return_restatements(t: FundTables, days: int = 7, first_month_end: str = "20
     ``final_return`` uses all. Rows are those where the two differ by more than ``tolerance`` or only one is NULL. Funds
     without a NAV row at publication are left out.
     """
-    resolved = resolve_codes(t, rules)
+    resolved = materialize(resolve_codes(t, rules))
     codes = (resolved.select(F.col("resolved_code").alias("code")).distinct().join(par_values(t.issue_listing), "code")
              .join(code_inception(t.fund_archives), "code", "left"))
     day, inception = F.col("nav_date"), F.col("inception")

@@ -106,20 +106,18 @@ def nav_as_of(dated: DataFrame, probes: DataFrame, probe_cols: list[str]) -> Dat
     Returns ``probes`` plus, for each probe column ``p``: ``nav_<p>`` (the
     greatest ``unit_nv`` on the latest valued date ``<= p``, as double, NULL when
     there is none) and ``dated_<p>`` (the latest NAV date ``<= p`` counting rows
-    with a NULL value). No look-back limit. Codes of ``probes`` without NAV rows
-    keep NULLs.
+    with a NULL value). No look-back limit. Codes without rows in ``dated`` are
+    left out.
     """
-    joined = dated.join(probes.select("code", *probe_cols), "code")
     aggs = []
     for p in probe_cols:
         in_range = F.col("nav_date") <= F.col(p)
         aggs.append(F.max(F.when(in_range, latest_of(F.col("nav_date"), F.col("unit_nv")))).alias(f"_k_{p}"))
         aggs.append(F.max(F.when(in_range, F.col("nav_date"))).alias(f"dated_{p}"))
-    found = joined.groupBy("code").agg(*aggs)
-    out = probes.join(found, "code", "left")
-    for p in probe_cols:
-        out = out.withColumn(f"nav_{p}", unpack_value(F.col(f"_k_{p}")).cast("double")).drop(f"_k_{p}")
-    return out
+    # All columns of the probe are grouped by, so its own plan runs once.
+    found = dated.join(probes, "code").groupBy(*probes.columns).agg(*aggs)
+    return found.select("*", *(unpack_value(F.col(f"_k_{p}")).cast("double").alias(f"nav_{p}") for p in probe_cols)).drop(
+        *(f"_k_{p}" for p in probe_cols))
 
 
 def factor_as_of(factors: DataFrame, probes: DataFrame, probe_cols: list[str]) -> DataFrame:
@@ -127,14 +125,12 @@ def factor_as_of(factors: DataFrame, probes: DataFrame, probe_cols: list[str]) -
 
     It is the single factor of the latest ex-date ``<= p``, not a product.
     """
-    joined = factors.join(probes.select("code", *probe_cols), "code")
-    found = joined.groupBy("code").agg(*[
+    # A code has few factors, so the probe's columns ride along here too.
+    found = probes.join(factors, "code", "left").groupBy(*probes.columns).agg(*[
         F.max_by("factor", F.when(F.col("ex_date") <= F.col(p), F.col("ex_date"))).alias(f"_f_{p}")
         for p in probe_cols])
-    out = probes.join(found, "code", "left")
-    for p in probe_cols:
-        out = out.withColumn(f"factor_{p}", F.coalesce(F.col(f"_f_{p}"), F.lit(1.0))).drop(f"_f_{p}")
-    return out
+    return found.select("*", *(F.coalesce(F.col(f"_f_{p}"), F.lit(1.0)).alias(f"factor_{p}") for p in probe_cols)).drop(
+        *(f"_f_{p}" for p in probe_cols))
 
 
 # --------------------------------------------------------------------------- eligibility
@@ -174,11 +170,10 @@ def resolve_codes(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFram
          .join(inception.withColumnRenamed("code", "market_code"), "market_code", "left")
          .join(related.withColumnRenamed("code", "market_code"), "market_code", "left"))
     swap = F.col("_archived") & F.col("inception").isNull() & F.col("_linked").isNotNull()
-    return materialize(u.where(~(swap & F.col("related_min").isNull()) | swap.isNull())
-                       .select("market_code", "fund_code",
-                               F.when(swap, F.col("related_min")).otherwise(F.col("market_code"))
-                               .alias("resolved_code"),
-                               F.coalesce(swap, F.lit(False)).alias("swapped")))
+    return u.where(~(swap & F.col("related_min").isNull()) | swap.isNull()).select(
+        "market_code", "fund_code",
+        F.when(swap, F.col("related_min")).otherwise(F.col("market_code")).alias("resolved_code"),
+        F.coalesce(swap, F.lit(False)).alias("swapped"))
 
 
 def _resolved_code_set(resolved: DataFrame) -> DataFrame:
@@ -188,20 +183,15 @@ def _resolved_code_set(resolved: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- window and values
 
 def _code_windows(t: FundTables, codes: DataFrame, rules: ReturnRules) -> DataFrame:
-    """Per resolved code: ``code, end_date, start_date, inception, last_key`` (first NAV pass).
-
-    The result is small (one row per code) and read by several later steps, so
-    it is materialised once.
-    """
+    """Per resolved code: ``code, end_date, start_date, inception, last_key`` (first NAV pass)."""
     dated = dated_nav(t.net_value).join(codes, "code", "left_semi")
     summary = dated.groupBy("code").agg(
         F.max("nav_date").alias("end_date"),
         F.max(latest_of(F.col("nav_date"), F.col("unit_nv"))).alias("last_key"))
     inception = code_inception(t.fund_archives)
     base = F.date_add(months_before(F.col("end_date"), rules.months), rules.offset_days)
-    return materialize(summary.join(inception, "code", "left")
-                       .select("code", "end_date", F.greatest(base, F.col("inception")).alias("start_date"),
-                               "inception", "last_key"))
+    return summary.join(inception, "code", "left").select(
+        "code", "end_date", F.greatest(base, F.col("inception")).alias("start_date"), "inception", "last_key")
 
 
 def fund_return_window(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> DataFrame:
@@ -214,8 +204,9 @@ def fund_return_window(t: FundTables, rules: ReturnRules = DEFAULT_RULES) -> Dat
 
 def _code_values(t: FundTables, codes: DataFrame, rules: ReturnRules) -> DataFrame:
     """Per resolved code with a window and a listing row: both ends' values and sources."""
-    windows = materialize(_code_windows(t, codes, rules).join(par_values(t.issue_listing), "code"))
-    probed = nav_as_of(dated_nav(t.net_value).where(F.col("unit_nv").isNotNull()), windows, ["start_date"])
+    windows = _code_windows(t, codes, rules).join(par_values(t.issue_listing), "code")
+    # A code with a window has dated rows, so none is lost here.
+    probed = nav_as_of(dated_nav(t.net_value), windows, ["start_date"])
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, ["start_date", "end_date"])
     nav_end = unpack_value(F.col("last_key")).cast("double")
     probed = probed.select(
@@ -330,8 +321,7 @@ def multi_horizon_returns(t: FundTables, horizons: tuple[int, ...] = (1, 3, 6, 1
     for h, s in zip(horizons, starts):
         base = base.withColumn(s, F.greatest(F.date_add(months_before(F.col("end_date"), h), rules.offset_days),
                                              F.col("inception")))
-    base = materialize(base)
-    probed = nav_as_of(dated_nav(t.net_value).where(F.col("unit_nv").isNotNull()), base, starts)
+    probed = nav_as_of(dated_nav(t.net_value), base, starts)
     probed = factor_as_of(factor_observations(t.adjusting_factor), probed, [*starts, "end_date"])
     end_value = F.coalesce(unpack_value(F.col("last_key")).cast("double"), F.col("par")) * F.col("factor_end_date")
     rows = F.array(*[
@@ -352,13 +342,13 @@ def fund_return_as_of(t: FundTables, as_of: str, rules: ReturnRules = DEFAULT_RU
     NAV rows after ``as_of`` are ignored; a fund needs a dated NAV row on or
     before it and a listing row.
     """
-    resolved = resolve_codes(t, rules)
+    resolved = materialize(resolve_codes(t, rules))
     end = F.lit(as_of).cast("date")
-    probes = materialize(_resolved_code_set(resolved).join(par_values(t.issue_listing), "code")
-                         .join(code_inception(t.fund_archives), "code", "left")
-                         .select("code", "par", end.alias("end_date"),
-                                 F.greatest(F.date_add(months_before(end, rules.months), rules.offset_days),
-                                            F.col("inception")).alias("start_date")))
+    probes = (_resolved_code_set(resolved).join(par_values(t.issue_listing), "code")
+              .join(code_inception(t.fund_archives), "code", "left")
+              .select("code", "par", end.alias("end_date"),
+                      F.greatest(F.date_add(months_before(end, rules.months), rules.offset_days),
+                                 F.col("inception")).alias("start_date")))
     # A fund may start after ``as_of``; its start value too must not see later NAVs.
     known = dated_nav(t.net_value).where(F.col("nav_date") <= end)
     probed = nav_as_of(known, probes, ["start_date", "end_date"])

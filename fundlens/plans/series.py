@@ -243,7 +243,7 @@ def rolling_month_end_returns(t, first_month_end: str = "2012-01-31", last_month
     merged into the code's daily series and answered by one carry-forward
     window per code, bounded by the code's number of days and month ends.
     """
-    resolved = resolve_codes(t, rules)
+    resolved = materialize(resolve_codes(t, rules))
     codes = resolved.select(F.col("resolved_code").alias("inner_code")).distinct()
     dated = dated_nav(t.net_value).withColumnRenamed("code", "inner_code").join(codes, "inner_code", "left_semi")
     first = dated.groupBy("inner_code").agg(F.min("nav_date").alias("_first"))
