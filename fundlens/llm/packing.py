@@ -10,8 +10,9 @@ sequence, and no token is padding except where a partition ends.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundlens.llm.words import binary_array, mix, small_batches, utf8_buffer
+from fundlens.llm.words import RecentResults, binary_array, mix, small_batches, utf8_buffer
 from fundlens.session import new_run_folder
 from fundlens.tables import read_table
 
@@ -29,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 DIMENSIONS = 4
 BITS = 12
+# Text that a task encodes at a time.
+BATCH_BYTES = 4 << 20
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -88,15 +91,25 @@ def token_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return binary_array(data, np.flatnonzero(begins)).dictionary_encode(), before[offsets]
 
 
-def encode_chunks(tokenizer, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple[Tokenizer, RecentResults]:
+    """The tokenizer and its recent results, which a Python worker keeps for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer_json), RecentResults()
+
+
+def encode_chunks(tokenizer: Tokenizer, recent: RecentResults, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and the offsets of each text's ids. Each distinct chunk is encoded once."""
-    distinct = [c.decode("utf-8") for c in chunks.dictionary.to_pylist()]
-    sizes, flat = [], [np.zeros(0, dtype="<u4")]
-    for at in range(0, len(distinct), 10_000):  # the tokenizer's results take much more memory than the ids
-        own = [e.ids for e in tokenizer.encode_batch_fast(distinct[at:at + 10_000], add_special_tokens=False)]
-        sizes += map(len, own)
-        flat.append(np.fromiter(chain.from_iterable(own), dtype="<u4"))
-    sizes, flat = np.array(sizes, dtype=np.int64), np.concatenate(flat)
+
+    def encode(new: list[bytes]) -> list[bytes]:
+        out = []
+        for at in range(0, len(new), 10_000):  # the tokenizer's results take much more memory than the ids
+            texts = [c.decode("utf-8") for c in new[at:at + 10_000]]
+            out += [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return out
+
+    own = recent.find(chunks.dictionary.to_pylist(), encode)
+    sizes, flat = np.array([len(x) // 4 for x in own], dtype=np.int64), np.frombuffer(b"".join(own), dtype="<u4")
     index = chunks.indices.to_numpy()
     lengths = sizes[index]
     ends = np.concatenate(([0], np.cumsum(lengths)))
@@ -110,11 +123,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, number: str, end_token: int =
     schema = pa.schema([("doc_id", pa.int64()), ("curve_key", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             chunks, first = token_chunks(batch.column("text"))
-            ids, ends = encode_chunks(tokenizer, chunks, first)
+            ids, ends = encode_chunks(*_encoder(tokenizer_json), chunks, first)
             ids = np.insert(ids, ends[1:], end_token).astype(number)
             own = binary_array(ids.view(np.uint8), width * (ends + np.arange(len(ends)))[:-1]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(curve_keys(chunks, first)), own], schema=schema)

@@ -9,7 +9,7 @@ and carriage return. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,6 +51,28 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
+class RecentResults:
+    """Results of a costly function for short byte strings, kept by a Python worker from one batch or task to the next.
+
+    Words repeat, so most of a batch's are known from the ones before. Two halves of ``size`` entries bound the memory:
+    when the newer one is full, it takes the place of the older one, and what is still in use moves on.
+    """
+
+    def __init__(self, size: int = 250_000, longest: int = 64):
+        self.newer, self.older, self.size, self.longest = {}, {}, size, longest
+
+    def find(self, keys: list[bytes], compute: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
+        """The results of ``keys``; ``compute`` gives those of keys not known yet."""
+        found = [self.newer.get(k) or self.older.get(k) for k in keys]
+        missing = [i for i, x in enumerate(found) if not x]
+        for i, x in zip(missing, compute([keys[i] for i in missing])):
+            found[i] = x
+        self.newer.update((k, x) for k, x in zip(keys, found) if len(k) <= self.longest)
+        if len(self.newer) > self.size:
+            self.newer, self.older = {}, self.newer
+        return found
+
+
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which each text starts and the last ends."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
