@@ -5,13 +5,17 @@ SentencePiece's unigram models; piece tables of other models are searched the
 same way with their own scores. Pieces never reach from a word into the blank
 before the next one, so each distinct word of a batch is encoded once. Words
 of equal length advance together: for each end position, all their substrings
-are looked up at once among the sorted hashes of the pieces.
+are looked up at once among the sorted hashes of the pieces. Long words, as in
+scripts without blanks, are first cut between characters that no piece has side
+by side. Results are those of this search, whatever way the model was trained.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from fundlens.llm.words import binary_array, mix, small_batches, utf8_buffer
+from fundlens.llm.words import RecentResults, binary_array, mix, small_batches, utf8_buffer
 from fundlens.tables import read_table
 
 BLANK = "▁"
+# Longer words, in characters, are cut before the search where that can't change the result.
+LONG_WORD = 32
+# Text that a task encodes at a time.
+BATCH_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -34,6 +42,12 @@ def _spans_hash(codes: np.ndarray) -> np.ndarray:
     return h
 
 
+def _neighbours(text: str) -> np.ndarray:
+    """Each pair of characters side by side, as a number."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    return codes[:-1] << 32 | codes[1:]
+
+
 class PieceTable:
     """The pieces of a SentencePiece model as sorted hash arrays."""
 
@@ -46,6 +60,8 @@ class PieceTable:
         self.keys, self.ids = keys[order], np.array(own)[order]
         self.scores = np.array([sp.get_score(i) for i in own])[order]
         self.longest = max(map(len, texts))
+        self.neighbours = np.unique(np.concatenate([_neighbours(t) for t in texts]))
+        self.recent = RecentResults()
         self.unknown_score = self.scores.min() - 10
         self.unknown = sp.unk_id()
         byte = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -54,8 +70,20 @@ class PieceTable:
         plain = [values.get(i) or sp.id_to_piece(i).replace(BLANK, " ").encode() for i in range(len(sp))]
         self.plain, self.lengths = pa.array(plain, pa.large_binary()), np.array([len(x) for x in plain])
 
+    def _parts(self, word: str) -> list[str]:
+        """A long word cut where no piece can span; whole without byte pieces, as unknown characters then join."""
+        if len(word) <= LONG_WORD or not self.bytes:
+            return [word]
+        cuts = [0, *(np.flatnonzero(~np.isin(_neighbours(word), self.neighbours)) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def segment(self, words: list[str]) -> list[list[int]]:
         """The best pieces of each word. Characters in no piece become bytes, or the unknown id without byte pieces."""
+        parts = [self._parts(w) for w in words]
+        found = iter(self._segment([p for own in parts for p in own]))
+        return [next(found) if len(own) == 1 else [i for _ in own for i in next(found)] for own in parts]
+
+    def _segment(self, words: list[str]) -> list[list[int]]:
         out: list[list[int]] = [[]] * len(words)
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         for length in np.unique(sizes[sizes > 0]).tolist():
@@ -134,22 +162,28 @@ def encode_texts(table: PieceTable, texts: pa.Array) -> tuple[np.ndarray, np.nda
     texts = pc.replace_substring(pc.fill_null(texts, ""), BLANK, " ")
     led = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
     words, first = blank_words(led)
-    own = table.segment([w.decode().replace(" ", BLANK) for w in words.dictionary.to_pylist()])
-    sizes = np.array([len(x) for x in own], dtype=np.int64)
-    flat = np.concatenate([np.zeros(0, "<u4"), *(np.array(x, "<u4") for x in own)])
+    segment = lambda new: [array("I", x).tobytes() for x in table.segment([w.decode().replace(" ", BLANK) for w in new])]
+    own = table.recent.find(words.dictionary.to_pylist(), segment)
+    sizes, flat = np.array([len(x) // 4 for x in own], dtype=np.int64), np.frombuffer(b"".join(own), dtype="<u4")
     index = words.indices.to_numpy()
     ends = np.concatenate(([0], np.cumsum(sizes[index])))
     return flat[np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], sizes[index]) + np.arange(ends[-1])], ends[first]
 
 
+@lru_cache(maxsize=1)
+def _table(model: bytes) -> PieceTable:
+    """The pieces of a model, which a Python worker keeps for its next tasks."""
+    return PieceTable(model)
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, ids``: each text's piece ids, as an array. Null and empty texts have none; other columns are ignored."""
     with open(model_file, "rb") as f:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model)
-        for batch in small_batches(batches):
+        table = _table(model)
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             ids, ends = encode_texts(table, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))],
                                              names=["doc_id", "ids"])
@@ -163,7 +197,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model)
+        table = _table(model)
         for batch in small_batches(batches, "ids"):
             ids = batch.column("ids")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, table.decode(ids)], names=["doc_id", "ids", "text"])

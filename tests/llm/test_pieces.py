@@ -83,6 +83,15 @@ def test_every_document_is_encoded_and_decoded(spark):
     assert all(library.decode(r.ids) == r.text for r in rows)
 
 
+def test_long_words_are_cut_without_changing_the_result():
+    # Made-up text without blanks, in scripts whose characters are seldom side by side in a piece.
+    table = pieces.PieceTable(open(MODEL, "rb").read())
+    word = "".join(chr(0x4E00 + i * 37 % 3000) + "基金净值"[i % 4] + "abcthe ing"[i % 9] for i in range(300)).replace(" ", "")
+    assert len(table._parts(word)) > 100
+    assert table.segment([word, "the"]) == table._segment([word, "the"])
+    assert len(table.segment([word * 120])[0]) > 10_000  # some 100,000 characters
+
+
 def test_decoding_of_any_ids():
     table = pieces.PieceTable(open(MODEL, "rb").read())
     a, half = table.segment(["▁a"])[0], table.bytes[0xC3]
