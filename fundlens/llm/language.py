@@ -10,7 +10,8 @@ few labelled texts have a looser limit (see ``entropy_limit``).
 
 Counting windows, calibrating and scoring run as Spark tasks. The driver sees
 only the window counts of a training sample whose size is bounded by
-``TRAIN_DOCS`` texts a language of ``TRAIN_CHARS`` characters at most each.
+``TRAIN_DOCS`` texts a language of about ``TRAIN_CHARS`` characters at most each;
+of longer texts, passages from all over the text count.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ ORDER = 5
 BITS = 12
 TRAIN_DOCS = 400
 TRAIN_CHARS = 20_000
+TRAIN_PASSAGES = 10
+# Text that a task scores at a time: the windows take many times its memory.
+BATCH_BYTES = 1 << 20
 CALIBRATION_DOCS = 2_000
 FALSE_REJECTIONS = 0.001
 UNKNOWN = "und"
@@ -174,14 +178,17 @@ def learn_languages(docs: DataFrame, learn: Column | None = None) -> LanguageMod
     samples = _samples(docs, F.lit(True) if learn is None else learn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             names = batch.column("lang").to_numpy(zero_copy_only=False)
             for name in set(names):
                 grams, n = np.unique(windows(batch.column("text").filter(pa.array(names == name)))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams), pa.array(n)],
                                                  names=["lang", "gram", "n"])
 
-    found = (samples.where(F.col("training") & (F.length("text") <= TRAIN_CHARS)).select("lang", "text")
+    size = TRAIN_CHARS // TRAIN_PASSAGES
+    passages = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TRAIN_PASSAGES - 1)), lambda i: F.substring(
+        "text", (1 + i * (F.length("text") - size) / (TRAIN_PASSAGES - 1)).cast("int"), F.lit(size))), "\n")
+    found = (samples.where("training").select("lang", F.when(F.length("text") <= TRAIN_CHARS, F.col("text")).otherwise(passages).alias("text"))
              .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     names = found["lang"].to_numpy()
     counts = {x: (found["gram"].to_numpy()[names == x], found["n"].to_numpy()[names == x]) for x in set(names)}
@@ -190,7 +197,7 @@ def learn_languages(docs: DataFrame, learn: Column | None = None) -> LanguageMod
     models = LanguageModels(counts)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             best, _, entropy, _ = models.judge(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(best), pa.array(entropy)], names=["best", "entropy"])
 
@@ -211,7 +218,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             best, score, entropy, rejected = models.judge(batch.column("text"))
             names = np.array([*models.languages, UNKNOWN], dtype=object)[best]
             yield pa.RecordBatch.from_arrays(
@@ -230,7 +237,7 @@ def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame
     """The rows of ``docs``, all columns as they are, whose text isn't rejected."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             yield batch.filter(pa.array(~models.judge(batch.column("text"))[3]))
 
     return docs.where(F.lit(False)) if models is None else docs.mapInArrow(run, docs.schema)

@@ -56,6 +56,15 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), 53, 54}
 
 
+def test_a_language_with_long_texts_only_is_learned(spark):
+    # Made-up texts: the second language's are longer than what is learned from one.
+    rows = [(i, "abc bca cab " * 20, "one") for i in range(20)] + [(100 + i, "xyz yzx zxy " * 3000, "two") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.learn_languages(docs)
+    assert models.languages == ["one", "two"]
+    assert {(r.lang, r.lang_pred) for r in docs.join(language.identify_languages(docs, models), "doc_id").collect()} == {("one", "one"), ("two", "two")}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     for some in (docs, docs.limit(0)):
