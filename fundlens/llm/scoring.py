@@ -2,8 +2,12 @@
 
 Stupid backoff over word pairs: a word scores the share in which it follows
 the word before it. At a text's start there is no pair, so the word's own share
-counts, times 0.4. Counts and scores are joins and sums between tables keyed
-by word hashes; every document's words count.
+counts, times 0.4. Every document's words count.
+
+A score is a sum of logarithms of counts: each pair adds its own, and each word
+before another takes its own away. So one table of counts, of words and pairs by
+hash, is joined to the documents' words and pairs, and the products are summed.
+What occurs once in the corpus has the logarithm 0 and needn't be joined.
 """
 
 from __future__ import annotations
@@ -12,37 +16,86 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.groups import id_bitmap
 from fundlens.llm.words import hashed_words, mix, small_batches
 from fundlens.session import materialize
 from fundlens.tables import read_table
 
 BACKOFF = 0.4
+# Bits of the bitmap that tells tasks which words and pairs occur more than once (16 MB).
+REPEATED_BITS = 1 << 27
+
+
+def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a batch's words and of its pairs, the text each belongs to, and per text the index of its first word."""
+    words, first = hashed_words(batch.column("text"), lower=True)
+    owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
+    inside = owner[1:] == owner[:-1]
+    pairs = mix(mix(words[:-1], 1) + words[1:], 2)[inside]
+    return words, pairs, owner, owner[1:][inside], first
+
+
+def _sums(keys: np.ndarray, values: np.ndarray, owner: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct keys (of each owner) and the sums of their values."""
+    order = np.argsort(keys, kind="stable") if owner is None else np.lexsort((keys, owner))
+    keys, values = keys[order], values[order]
+    new = np.concatenate(([True], keys[1:] != keys[:-1]))
+    if owner is not None:
+        owner = owner[order]
+        new[1:] |= owner[1:] != owner[:-1]
+    at = np.flatnonzero(new)
+    return (keys[at], np.add.reduceat(values, at), *(() if owner is None else (owner[at],)))
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``gram, count``: how often each word and each word pair occurs in all texts; ``gram`` null counts all words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, pairs, *_ = _grams(batch)
+            if len(words):
+                grams = np.concatenate((words, pairs))
+                grams, counts = _sums(grams, np.ones(len(grams), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "count"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([len(words)])], names=["gram", "count"])
+
+    return docs.select("text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """``doc_id, before, word, n``: each document's distinct word pairs by hash; ``before`` is null for its first word."""
+def document_grams(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """``doc_id, gram, weight, n_words``: how often the logarithm of each gram's count adds to a document's score.
+
+    Grams whose bit isn't set in ``repeated`` are left out. One row a document has its ``n_words`` and no weight; its id
+    takes the place of a gram, so that these rows spread over a join's tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, first = hashed_words(batch.column("text"), lower=True)
-            if not len(words):
-                continue
-            before = np.concatenate(([np.uint64(0)], words[:-1]))
-            starts = first[:-1][np.diff(first) > 0]
-            before[starts] = 0
-            owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(first))
-            order = np.argsort(mix(before, 1) ^ mix(words, 2) ^ mix(owner, 3))
-            key = np.stack([owner, before, words])[:, order]
-            cuts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(0), [True])))
-            owner, before, words = key[:, cuts[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner.astype(np.int64))), pa.array(before.view(np.int64), mask=before == 0),
-                 pa.array(words.view(np.int64)), pa.array(np.diff(cuts).astype(np.int32))], names=["doc_id", "before", "word", "n"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, before long, word long, n int")
+            words, pairs, word_owner, pair_owner, first = _grams(batch)
+            sizes = np.diff(first)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_id"), pa.nulls(len(sizes), pa.int32()),
+                                              pa.array(sizes)], names=["doc_id", "gram", "weight", "n_words"])
+            # A word counts against the score where another follows, and for it at the start.
+            weights = np.full(len(words), -1, dtype=np.int32)
+            weights[first[1:][sizes > 0] - 1] += 1
+            weights[first[:-1][sizes > 0]] += 1
+            grams = np.concatenate((words, pairs))
+            weights = np.concatenate((weights, np.ones(len(pairs), dtype=np.int32)))
+            owner = np.concatenate((word_owner, pair_owner))
+            bit = grams & np.uint64(REPEATED_BITS - 1)
+            known = (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            if known.any():
+                grams, weights, owner = _sums(grams[known], weights[known], owner[known])
+                used = weights != 0
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(owner[used])), pa.array(grams[used].view(np.int64)),
+                     pa.array(weights[used].astype(np.int32)), pa.nulls(int(used.sum()), pa.int64())],
+                    names=["doc_id", "gram", "weight", "n_words"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, gram long, weight int, n_words long")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -51,22 +104,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``; other columns are ignored. Words are lower-cased. A null
     text and one without words have ``n_words`` 0, ``log_score`` 0 and a null mean.
     """
-    pairs = document_pairs(docs)
-    by_word = materialize(pairs.groupBy("word").agg(F.sum("n").alias("count")))
-    total = by_word.agg(F.sum("count")).first()[0] or 1
-    # The pairs' counts come from the rows themselves, so the pairs are shuffled once.
-    seen = F.sum("n").over(Window.partitionBy("before", "word"))
-    met = pairs.withColumn("pairs", seen).withColumn("pairs", F.expr("if(before IS NOT NULL, pairs, NULL)"))
-    # A pair divides by the word before; otherwise the word's own count is needed. Either way one look-up.
-    needs = (met.withColumn("found", F.col("pairs").isNotNull())
-             .groupBy("doc_id", "found", F.when(F.col("pairs").isNotNull(), F.col("before")).otherwise(F.col("word")).alias("word"))
-             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("pairs")).alias("part")))
-    value = F.when(F.col("found"), F.col("part") - F.col("n") * F.log("count")).otherwise(
-        F.col("n") * (F.log("count") + float(np.log(BACKOFF) - np.log(total))))
-    scored = needs.join(by_word, "word").groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(value).alias("log_score"))
-    return docs.select("doc_id").join(scored, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-        (F.col("log_score") / F.col("n_words")).alias("per_word"))
+    counts = materialize(gram_counts(docs).where("count > 1 OR gram IS NULL"))
+    total = counts.where("gram IS NULL").select("count").first()
+    repeated = counts.where("gram IS NOT NULL")
+    rows = document_grams(docs, id_bitmap(repeated.select(F.col("gram").alias("id")), REPEATED_BITS))
+    start = float(np.log(BACKOFF) - np.log(total[0] if total else 1))
+    # Documents' own rows have no weight, and grams of chance hits no count; neither adds to the sum.
+    return (rows.join(repeated, "gram", "left").groupBy("doc_id")
+            .agg(F.max("n_words").alias("n_words"), F.coalesce(F.sum(F.col("weight") * F.log("count")), F.lit(0.0)).alias("sum"))
+            .select("doc_id", "n_words", F.expr(f"if(n_words > 0, sum + {start!r}D, 0D)").alias("log_score"))
+            .withColumn("per_word", F.expr("if(n_words > 0, log_score / n_words, NULL)")))
 
 
 def document_scores_job(spark, root):
