@@ -7,7 +7,9 @@ counts, times 0.4. Every document's words count.
 A score is a sum of logarithms of counts: each pair adds its own, and each word
 before another takes its own away. So one table of counts, of words and pairs by
 hash, is joined to the documents' words and pairs, and the products are summed.
-What occurs once in the corpus has the logarithm 0 and needn't be joined.
+What occurs once in the corpus has the logarithm 0 and needn't be joined. The
+most frequent words and pairs, a list of bounded length, are looked up in the
+tasks that read the texts, so no join key is hot.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from fundlens.tables import read_table
 BACKOFF = 0.4
 # Bits of the bitmap that tells tasks which words and pairs occur more than once (16 MB).
 REPEATED_BITS = 1 << 27
+# Most frequent words and pairs whose counts are sent to tasks (8 MB); all others are joined.
+FREQUENT = 500_000
 
 
 def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,19 +69,18 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def document_grams(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """``doc_id, gram, weight, n_words``: how often the logarithm of each gram's count adds to a document's score.
+def document_grams(docs: DataFrame, repeated: np.ndarray, frequent: np.ndarray, logs: np.ndarray) -> DataFrame:
+    """``doc_id, gram, weight, n_words, part``: how often the logarithm of each gram's count adds to a document's score.
 
-    Grams whose bit isn't set in ``repeated`` are left out. One row a document has its ``n_words`` and no weight; its id
-    takes the place of a gram, so that these rows spread over a join's tasks.
+    Grams whose bit isn't set in ``repeated`` are left out. One row a document has its ``n_words`` and no weight, and as
+    ``part`` the sum for its ``frequent`` grams (sorted), whose logarithms are ``logs``; its id takes the place of a
+    gram, so that these rows spread over a join's tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, pairs, word_owner, pair_owner, first = _grams(batch)
             sizes = np.diff(first)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_id"), pa.nulls(len(sizes), pa.int32()),
-                                              pa.array(sizes)], names=["doc_id", "gram", "weight", "n_words"])
             # A word counts against the score where another follows, and for it at the start.
             weights = np.full(len(words), -1, dtype=np.int32)
             weights[first[1:][sizes > 0] - 1] += 1
@@ -85,17 +88,26 @@ def document_grams(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             grams = np.concatenate((words, pairs))
             weights = np.concatenate((weights, np.ones(len(pairs), dtype=np.int32)))
             owner = np.concatenate((word_owner, pair_owner))
+            part = np.zeros(len(sizes))
+            if len(frequent) and len(grams):
+                at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
+                found = frequent[at] == grams
+                part = np.bincount(owner[found], weights[found] * logs[at[found]], len(sizes))
+                grams, weights, owner = grams[~found], weights[~found], owner[~found]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_id"), pa.nulls(len(sizes), pa.int32()),
+                                              pa.array(sizes), pa.array(part)], names=names)
             bit = grams & np.uint64(REPEATED_BITS - 1)
             known = (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
             if known.any():
                 grams, weights, owner = _sums(grams[known], weights[known], owner[known])
                 used = weights != 0
+                n = int(used.sum())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(owner[used])), pa.array(grams[used].view(np.int64)),
-                     pa.array(weights[used].astype(np.int32)), pa.nulls(int(used.sum()), pa.int64())],
-                    names=["doc_id", "gram", "weight", "n_words"])
+                     pa.array(weights[used].astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64())], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, gram long, weight int, n_words long")
+    names = ["doc_id", "gram", "weight", "n_words", "part"]
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, gram long, weight int, n_words long, part double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -107,11 +119,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = materialize(gram_counts(docs).where("count > 1 OR gram IS NULL"))
     total = counts.where("gram IS NULL").select("count").first()
     repeated = counts.where("gram IS NOT NULL")
-    rows = document_grams(docs, id_bitmap(repeated.select(F.col("gram").alias("id")), REPEATED_BITS))
+    most = repeated.orderBy(F.desc("count"), "gram").limit(FREQUENT).toArrow()
+    frequent, logs = most["gram"].to_numpy().view(np.uint64), np.log(most["count"].to_numpy())
+    order = np.argsort(frequent)
+    rows = document_grams(docs, id_bitmap(repeated.select(F.col("gram").alias("id")), REPEATED_BITS), frequent[order], logs[order])
     start = float(np.log(BACKOFF) - np.log(total[0] if total else 1))
     # Documents' own rows have no weight, and grams of chance hits no count; neither adds to the sum.
     return (rows.join(repeated, "gram", "left").groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.coalesce(F.sum(F.col("weight") * F.log("count")), F.lit(0.0)).alias("sum"))
+            .agg(F.max("n_words").alias("n_words"), F.sum(F.coalesce("part", F.col("weight") * F.log("count"), F.lit(0.0))).alias("sum"))
             .select("doc_id", "n_words", F.expr(f"if(n_words > 0, sum + {start!r}D, 0D)").alias("log_score"))
             .withColumn("per_word", F.expr("if(n_words > 0, log_score / n_words, NULL)")))
 

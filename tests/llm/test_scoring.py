@@ -35,3 +35,10 @@ def test_scores(spark):
             assert r.log_score == pytest.approx(truth[r.doc_id][1], rel=1e-9)
             assert (r.per_word is None) == (r.n_words == 0)
     assert scoring.score_documents(invented.limit(0)).collect() == []
+
+
+def test_scores_without_frequent_counts_are_the_same(spark, monkeypatch):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    usual = {r.doc_id: r.log_score for r in scoring.score_documents(docs).collect()}
+    monkeypatch.setattr(scoring, "FREQUENT", 10)  # nearly all counts are joined
+    assert {r.doc_id: r.log_score for r in scoring.score_documents(docs).collect()} == pytest.approx(usual, rel=1e-9)
