@@ -40,30 +40,49 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         return last.join(smallest, "into").select(F.col("a").alias("vertex"), "component").checkpoint()
 
 
+def _link_ends(tables: RunTables, name: str, links: DataFrame) -> DataFrame:
+    """``code, at, hops, going`` for each code with a link: where its walk ends, or some code far along it if it never does.
+
+    Each round joins the walks with themselves, which doubles their length. ``going`` tells whether ``at`` has a link too.
+    """
+    has_link = links.select(F.col("code").alias("next_code"), F.lit(True).alias("going"))
+    walks = tables.keep(name, links.join(has_link, "next_code", "left").select(
+        "code", F.col("next_code").alias("at"), F.lit(1).alias("hops"), F.coalesce("going", F.lit(False)).alias("going")))
+    length, longest = 1, float("inf")
+    while (going := walks.where("going").count()) and length < longest:
+        # A walk that ends later passes one code after the other that is still going, so it can't end after this.
+        longest = min(longest, length + going)
+        onward = walks.select(F.col("code").alias("at"), F.col("at").alias("at_2"), F.col("hops").alias("hops_2"), F.col("going").alias("going_2"))
+        further = walks.where("going").join(onward, "at").select("code", F.col("at_2").alias("at"), F.expr("hops + hops_2").alias("hops"), F.col("going_2").alias("going"))
+        walks = tables.keep(name, walks.where("NOT going").unionByName(further))
+        length *= 2
+    return walks
+
+
 def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Walk each start along ``links`` (``code -> next_code``, at most one per code).
 
     ``starts``: column ``code``. Returns ``code, final_code, hops, cycle``: the
     walk stops at a code without a link, or after moving onto a code it has
-    already visited (``cycle`` true). Each round advances every active walk by
-    one hop through a join with the link table.
+    already visited (``cycle`` true). The number of joins grows with the
+    logarithm of the longest walk.
     """
-    walks = starts.select("code", F.col("code").alias("cur"), F.lit(0).alias("hops"),
-                          F.array(F.col("code")).alias("seen"), F.lit(False).alias("cycle"),
-                          F.lit(True).alias("active"))
-    done = None
-    walking = True
-    while walking:
-        moved = (walks.join(links.select(F.col("code").alias("cur"), "next_code"), "cur", "left")
-                 .select("code", "cur", "hops", "seen", "cycle", "next_code"))
-        stop = moved.where(F.col("next_code").isNull()).select("code", "cur", "hops", "cycle")
-        go = moved.where(F.col("next_code").isNotNull()).select(
-            "code", F.col("next_code").alias("cur"), (F.col("hops") + 1).alias("hops"),
-            F.array_union("seen", F.array("next_code")).alias("seen"),
-            F.array_contains("seen", F.col("next_code")).alias("cycle"))
-        revisit = go.where("cycle").select("code", "cur", "hops", "cycle")
-        stopped = stop.unionByName(revisit).checkpoint()
-        done = stopped if done is None else done.unionByName(stopped)
-        walks = go.where(~F.col("cycle")).checkpoint()
-        walking = not walks.isEmpty()
-    return done.select("code", F.col("cur").alias("final_code"), F.col("hops").cast("int"), "cycle")
+    links = links.where(F.col("code").isNotNull() & F.col("next_code").isNotNull())
+    with RunTables(starts.sparkSession, "walks") as tables:
+        links = tables.keep("links", links)
+        walks = _link_ends(tables, "ends", links)
+        endless = walks.where("going")
+        ended = walks.where("NOT going").select("code", F.col("at").alias("final_code"), "hops", F.lit(False).alias("cycle"))
+        if not endless.isEmpty():
+            # Walks this long are on their cycle, and reach all of it from its own codes.
+            on_cycle = tables.keep("on cycle", endless.select(F.col("at").alias("code")).distinct())
+            cycles = connected_components(links.join(on_cycle, "code", "left_semi"), "code", "next_code")
+            sizes = cycles.join(cycles.groupBy("component").agg(F.count("*").alias("size")), "component").select(F.col("vertex").alias("final_code"), "size")
+            before = links.join(endless.select("code"), "code", "left_semi").join(on_cycle, "code", "left_anti")
+            entered = _link_ends(tables, "entries", before).select("code", F.col("at").alias("final_code"), "hops")
+            own = on_cycle.select("code", F.col("code").alias("final_code"), F.lit(0).alias("hops"))
+            ended = ended.unionByName(entered.unionByName(own).join(sizes, "final_code").select(
+                "code", "final_code", F.expr("hops + size").alias("hops"), F.lit(True).alias("cycle")))
+        return starts.select("code").join(ended, "code", "left").select(
+            "code", F.coalesce("final_code", "code").alias("final_code"), F.coalesce("hops", F.lit(0)).cast("int").alias("hops"),
+            F.coalesce("cycle", F.lit(False)).alias("cycle")).checkpoint()

@@ -120,6 +120,24 @@ def test_follow_links_stops_on_cycles(spark):
     assert out == {1: (1, 3, True), 7: (7, 1, True), 8: (9, 1, False), 4: (4, 0, False)}
 
 
+def test_follow_links_equals_walking(spark):
+    import random
+
+    rng = random.Random(3)
+    nxt = {i: i + 1 for i in range(300)} | {i: rng.randrange(400, 460) for i in range(400, 440)} | {500: 0, 501: 501}
+    starts = [0, 7, 299, 300, 999, 500, 501, *range(400, 460)]
+    expected = {}
+    for code in starts:
+        at, seen = code, [code]
+        while at in nxt and len(set(seen)) == len(seen):
+            at = nxt[at]
+            seen.append(at)
+        expected[code] = (at, len(seen) - 1, len(set(seen)) < len(seen))
+    got = follow_links(spark.createDataFrame([(c,) for c in starts], "code bigint"),
+                       spark.createDataFrame([*nxt.items()], "code bigint, next_code bigint"))
+    assert {r["code"]: (r["final_code"], r["hops"], r["cycle"]) for r in got.collect()} == expected
+
+
 def test_heavy_keys_and_distinct_counts(spark):
     rows = [(1, "a")] * 50 + [(2, "b")] * 3 + [(k, "c") for k in range(100, 147)]
     df = spark.createDataFrame(rows, "k int, g string")
