@@ -17,7 +17,7 @@ from fundlens.functions import (add_days, calendar_date, clamp_date, compare_dat
 from fundlens.operators.aggregates import global_mean, two_level_aggregate
 from fundlens.operators.asof import argmax_by_key, asof_join, latest_per_key
 from fundlens.operators.joins import left_join_marked
-from fundlens.plans.returns import code_inception, nav_as_of, par_values
+from fundlens.plans.returns import code_inception, par_values
 from fundlens.session import checkpoint_root
 from fundlens.tables import read_table
 
@@ -149,15 +149,10 @@ def nav_at_ex_dates(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFr
 def nav_or_par_at(fund_archives: DataFrame, net_value: DataFrame, issue_listing: DataFrame,
                   as_of: str = "2020-06-30") -> DataFrame:
     """``inner_code, nav, from_par``: each listed archive code's NAV as of a date, else its par."""
-    codes = (fund_archives.select(F.col("inner_code").alias("code")).distinct()
-             .join(par_values(issue_listing), "code")
-             .withColumn("at", F.lit(as_of).cast("date")))
-    valued = (net_value.where(F.col("end_date").isNotNull() & F.col("unit_nv").isNotNull())
-              .select(F.col("inner_code").alias("code"), calendar_date("end_date").alias("nav_date"), "unit_nv"))
-    probed = nav_as_of(valued, codes, ["at"])
-    return probed.select(F.col("code").alias("inner_code"),
-                         F.coalesce(F.col("nav_at"), F.col("par")).alias("nav"),
-                         F.col("nav_at").isNull().alias("from_par"))
+    codes = fund_archives.select("inner_code").distinct().join(par_values(issue_listing).withColumnRenamed("code", "inner_code"), "inner_code")
+    found = codes.join(nav_at_cutoff(net_value, as_of), "inner_code", "left")
+    return found.select("inner_code", F.coalesce(F.col("unit_nv").cast("double"), F.col("par")).alias("nav"),
+                        F.col("unit_nv").isNull().alias("from_par"))
 
 
 def code_source_pairs(net_value: DataFrame) -> DataFrame:
