@@ -132,12 +132,17 @@ def factor_consistency_check(adjusting_factor: DataFrame) -> DataFrame:
 
 
 def nav_coverage(net_value: DataFrame) -> DataFrame:
-    """``inner_code, first_date, last_date, n_dates, n_ids, n_null_value`` per code."""
-    d = calendar_date("end_date")
-    return net_value.groupBy("inner_code").agg(
-        F.min(d).alias("first_date"), F.max(d).alias("last_date"),
-        F.countDistinct(d).alias("n_dates"), F.countDistinct("id").alias("n_ids"),
-        F.countDistinct(F.when(F.col("unit_nv").isNull(), F.col("id"))).alias("n_null_value"))
+    """``inner_code, first_date, last_date, n_dates, n_ids, n_null_value`` per code.
+
+    Repeated deliveries of an ``id`` are identical, so rows shrink to one per id, then to one per date, then to one per
+    code; no distinct count multiplies them.
+    """
+    ids = net_value.groupBy("inner_code", "id").agg(
+        F.min(calendar_date("end_date")).alias("day"), F.bool_or(F.col("unit_nv").isNull()).alias("no_value"))
+    days = ids.groupBy("inner_code", "day").agg(F.count("*").alias("n_ids"), F.count_if("no_value").alias("n_null"))
+    return days.groupBy("inner_code").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("day").alias("n_dates"),
+        F.sum("n_ids").alias("n_ids"), F.sum("n_null").alias("n_null_value"))
 
 
 def iopv_rows(net_value: DataFrame) -> DataFrame:

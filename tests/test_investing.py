@@ -1,4 +1,4 @@
-"""Savings plans and peers against hand-computed cases and direct computation."""
+"""Savings plans, peers and companies against hand-computed cases and direct computation."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from fundlens.plans.peers import most_correlated, return_vectors, similar_funds_job
+from fundlens.plans.reports import company_return_summary
 from fundlens.plans.returns import fund_trailing_return
 from fundlens.plans.savings import savings_plan_returns, savings_plan_returns_job
 from fundlens.plans.series import monthly_returns
@@ -97,3 +98,18 @@ def test_peers_over_many_blocks(spark):
     for code, own in got.groupby("inner_code"):
         assert np.allclose(own.sort_values("position")["correlation"], true[code].drop(code).nlargest(4), atol=1e-9)
     assert most_correlated(vectors.where("inner_code = 3"), 4).collect() == []
+
+
+def test_company_names_that_differ_in_case_width_and_spacing_are_one(spark):
+    # Made-up company names; the last fund has none.
+    names = ["Star  Fund Co", " star fund co", "ＳＴＡＲ Fund　Co ", "Moon Fund", "  "]
+    funds = range(1, len(names) + 1)
+    market = [100 + f for f in funds]
+    t = tables(spark, fund_basic=[{"inner_code": f, "company_name": n} for f, n in zip(funds, names)],
+               security_main=[{"inner_code": f, "related_code": m} for f, m in zip(funds, market)],
+               fund_archives=[{"inner_code": m, "fund_type": "1101", "establishment_date": d("01-01")} for m in market],
+               fund_attach=[{"inner_code": m, "type_code": "10"} for m in market],
+               issue_listing=[{"inner_code": m, "par_value": 1} for m in market],
+               net_value=[{"inner_code": m, "end_date": d(day), "unit_nv": v} for f, m in zip(funds, market) for day, v in (("03-01", 1), ("04-01", 1 + f))])
+    got = {r.company: (r.n_funds, r.mean_return) for r in company_return_summary(t).collect()}
+    assert got == {"star fund co": (3, 2.0), "moon fund": (1, 4.0), None: (1, 5.0)}
