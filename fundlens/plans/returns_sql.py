@@ -188,3 +188,15 @@ SELECT fund_code,
        CASE WHEN start_value = 0 THEN NULL ELSE end_value / start_value - 1 END AS cumulative_return
 FROM adjusted
 """
+
+# The same over each valuation's latest version among the clean rows: valued, positive, on a weekday, of a known code.
+CLEAN_TRAILING_RETURN_SQL = """
+WITH net_value AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY inner_code, end_date ORDER BY update_time DESC, insert_time DESC, id DESC) AS place
+    FROM main.net_value
+    WHERE unit_nv > 0 AND dayofweek(CAST(end_date AS DATE)) BETWEEN 1 AND 5
+      AND (inner_code IN (SELECT inner_code FROM fund_archives)
+           OR inner_code IN (SELECT related_inner_code FROM code_relationship WHERE related_inner_code IS NOT NULL)))
+  WHERE place = 1),
+""" + _CHAIN + "SELECT * FROM returns"

@@ -46,10 +46,10 @@ def nav_calendar_alignment(net_value: DataFrame, trading_calendar: DataFrame) ->
 
 
 def positive_values(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
-    """``inner_code, nav_date, value, last_nav``: the dividend-adjusted value from each date on that changes it.
+    """``inner_code, nav_date, value, last_nav, priced``: the dividend-adjusted value from each date on that changes it.
 
     ``value`` is the latest positive NAV times the latest positive factor (1 before any); ``last_nav`` is the date of the
-    code's last positive NAV.
+    code's last positive NAV; ``priced`` tells whether the date itself has one.
     """
     navs = (net_value.where(F.col("end_date").isNotNull() & (F.col("unit_nv") > 0))
             .groupBy("inner_code", calendar_date("end_date").alias("nav_date")).agg(F.max("unit_nv").cast("double").alias("nav")))
@@ -60,7 +60,8 @@ def positive_values(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFr
     so_far = Window.partitionBy("inner_code").orderBy("nav_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.last("nav", ignorenulls=True).over(so_far) * F.coalesce(F.last("factor", ignorenulls=True).over(so_far), F.lit(1.0))
     last = F.max(F.when(F.col("nav").isNotNull(), F.col("nav_date"))).over(Window.partitionBy("inner_code"))
-    return both.select("inner_code", "nav_date", value.alias("value"), last.alias("last_nav")).where("value IS NOT NULL")
+    return both.select("inner_code", "nav_date", value.alias("value"), last.alias("last_nav"),
+                       F.col("nav").isNotNull().alias("priced")).where("value IS NOT NULL")
 
 
 def fund_type_index(t: FundTables, trading_calendar: DataFrame, excluded_fund_type: str = "1109", start_level: float = 1000.0) -> DataFrame:
