@@ -47,6 +47,8 @@ def _block(key: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page; the longest rule that covers a page decides.
 
+    Of equally long ones it is that of the longer host.
+
     ``pages``: a unique, non-null ``page_id`` and ``url``; other columns are ignored. ``rules``: ``verdict`` (``allow`` or
     ``block``), ``host`` and ``path``, the beginning of one. Pages that no rule covers, null addresses among them, are
     allowed and have a null ``rule``. Of one address listed twice, ``block`` wins. An empty list allows everything.
@@ -68,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                 .where(F.col("filter").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key"))))
     hits = (possible.select("page_id", F.col("key.host").alias("host"), F.col("key.path").alias("path")).join(listed, ["host", "path"])
             .groupBy("page_id").agg(F.max_by(F.struct(F.concat("host", "path").alias("rule"), "verdict"),
-                                             F.length("host") + F.length("path")).alias("hit")))
+                                             F.struct(F.length("host") + F.length("path"), F.length("host"))).alias("hit")))
     return parsed.join(hits, "page_id", "left").select(
         "page_id", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", F.lit("allow")).alias("verdict"))
 

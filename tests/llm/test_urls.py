@@ -13,8 +13,8 @@ def expected(url, rules):
         host = re.match(r"[^/?#]*", rest)[0]
         path = re.match(r"[^?#]*", rest[len(host):])[0]
         host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
-    fitting = [(len(h + p), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
-    return (host, path, *(max(fitting)[1:] if fitting else (None, "allow")))
+    fitting = [(len(h + p), len(h), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return (host, path, *(max(fitting)[2:] if fitting else (None, "allow")))
 
 
 def test_tables_and_odd_addresses(spark):
@@ -29,6 +29,13 @@ def test_tables_and_odd_addresses(spark):
     assert urls.judge_urls(invented.limit(0), rules).collect() == []
 
 
+def test_the_longer_host_decides_between_equally_long_rules(spark):
+    rules = [("block", "b.net", "/"), ("allow", "net", "/x/"), ("block", "a.b.net", ""), ("allow", "b.net", "/y")]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(["s://b.net/x/", "s://a.b.net/y", "s://c.b.net/y"])], "page_id long, url string")
+    got = urls.judge_urls(pages, spark.createDataFrame(rules, "verdict string, host string, path string"))
+    assert {r.page_id: tuple(r)[1:] for r in got.collect()} == {r.page_id: expected(r.url, rules) for r in pages.collect()}
+
+
 def test_long_list(spark):
     rules = [("block", f"h{i}.net", f"/p{i % 7}") for i in range(5000)]
     pages = spark.createDataFrame([(i, f"http://www.h{i}.net/p{i % 5}/x") for i in range(6000)], "page_id long, url string")
