@@ -27,6 +27,8 @@ from fundlens.session import new_run_folder
 from fundlens.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+# Token ids that one task cuts into sequences.
+PARTITION_BYTES = 64 << 20
 END_TOKEN = 1
 DIMENSIONS = 4
 BITS = 12
@@ -191,8 +193,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_
     number = "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 2**16 else "<u4"
     folder = new_run_folder(spark, "token-ids")
     tokenize(docs, tokenizer_json, number).write.parquet(folder)
-    ordered = (spark.read.schema("doc_id long, curve_key long, ids binary").parquet(folder)
-               .repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id"))
+    tokens = spark.read.schema("doc_id long, curve_key long, ids binary").parquet(folder)
+    size = tokens.agg(F.sum(F.length("ids"))).first()[0] or 0
+    partitions = max(spark.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
+    ordered = (tokens.repartitionByRange(partitions, "curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id"))
     return cut_sequences(ordered, number, length)
 
 
