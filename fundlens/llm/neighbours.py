@@ -1,17 +1,20 @@
 """Nearest neighbours through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample of the vectors; then every vector is
-put into the leaf it descends to. A query walks the tree best bin first: a
-priority queue holds all branches not taken, nearest centre first, and leaves
-are visited in that order. How many it visits is calibrated on the sample:
-the walk widens until known neighbours are found at the recall asked for.
-Queries then meet the vectors of the leaves they visit in blocks of bounded
-size, and exact distances rank them.
+The tree grows in two steps. Its upper part is fitted on a sample in the Spark
+driver; then tasks split each of its leaves further, on samples of their own, so
+that leaves stay small while the table grows. Every vector is put into the leaf
+it descends to. A query walks the tree best bin first: a priority queue holds
+all branches not taken, nearest centre first, and leaves are visited in that
+order. How many it visits is calibrated on all vectors: some queries' true
+neighbours are computed, and the walk widens until they are found at the recall
+asked for. Queries then meet the vectors of the leaves they visit in blocks of
+bounded size, and exact distances rank them.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,11 @@ NEIGHBOURS = 10
 SAMPLE_VECTORS = 20_000
 BRANCHES = 8
 LEAF_VECTORS = 100
+# Vectors a leaf of the whole tree should hold, and the most parts a leaf of its upper part is split into; beyond about
+# 20 million vectors, leaves grow again, as the tree has to fit into every task.
+FINAL_LEAF_VECTORS = 500
+MAX_PARTS = 200
+PART_SAMPLE = 20
 RECALL = 0.97
 CALIBRATION_QUERIES = 300
 BLOCK_VECTORS = 4096
@@ -40,15 +48,16 @@ def _nearest(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 class KMeansTree:
     """Inner nodes hold their children's centres; leaves are numbered from 0."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 7):
+    def __init__(self, vectors: np.ndarray, leaf_vectors: int = LEAF_VECTORS, seed: int = 7):
         self.centres: list[np.ndarray] = []  # by inner node
         self.children: list[list[int]] = []  # by inner node: inner nodes, or leaves as -1 - leaf
         self.leaf_sizes: list[int] = []
+        self._leaf_vectors = leaf_vectors
         self._random = np.random.default_rng(seed)
         self.root = self._grow(vectors)
 
     def _grow(self, vectors: np.ndarray) -> int:
-        centres = self._split(vectors) if len(vectors) > LEAF_VECTORS else vectors[:0]
+        centres = self._split(vectors) if len(vectors) > self._leaf_vectors else vectors[:0]
         if len(centres) < 2:
             self.leaf_sizes.append(len(vectors))
             return -len(self.leaf_sizes)
@@ -59,6 +68,24 @@ class KMeansTree:
         self.children[node] = [self._grow(vectors[owner == k]) for k in range(len(centres))]
         return node
 
+    def parts(self) -> tuple:
+        """What the tree consists of, as plain lists and arrays."""
+        return self.root, self.centres, self.children, self.leaf_sizes
+
+    def graft(self, found: dict[int, tuple]) -> None:
+        """Put other trees, as their ``parts``, in the places of leaves. New leaves get new numbers; those replaced stay empty."""
+        places, old = {}, len(self.children)
+        for leaf, (root, centres, children, leaf_sizes) in found.items():
+            if root < 0:  # one leaf, as all its vectors are equal
+                continue
+            nodes, leaves = len(self.centres), len(self.leaf_sizes)
+            places[-1 - leaf] = nodes + root
+            self.centres += centres
+            self.children += [[c + nodes if c >= 0 else c - leaves for c in own] for own in children]
+            self.leaf_sizes += leaf_sizes
+        self.children[:old] = [[places.get(c, c) for c in own] for own in self.children[:old]]
+        self.root = places.get(self.root, self.root)
+
     def _split(self, vectors: np.ndarray) -> np.ndarray:
         """Centres of k-means with every cluster in use; fewer than two if all vectors are equal."""
         distinct = np.unique(vectors, axis=0)
@@ -92,24 +119,14 @@ class KMeansTree:
                 for distance, child in zip(((self.centres[node] - query) ** 2).sum(1).tolist(), self.children[node]):
                     heapq.heappush(queue, (distance, child))
 
-    def visits_for(self, sample: np.ndarray, recall: float, k: int) -> int:
-        """How many leaves to visit so that sample vectors find this share of their ``k`` nearest in the sample."""
-        leaves = self.leaves_of(sample)
-        needed = []
-        for i in self._random.choice(len(sample), min(CALIBRATION_QUERIES, len(sample)), replace=False):
-            distances = ((sample - sample[i]) ** 2).sum(1)
-            distances[i] = np.inf
-            nearest = np.argsort(distances)[:min(k, len(sample) - 1)]
-            place = {leaf: n + 1 for n, leaf in enumerate(self.walk(sample[i]))}
-            needed += [place[x] for x in leaves[nearest].tolist()]
-        return int(np.quantile(needed, recall, method="higher")) if needed else 1
-
     def visited(self, query: np.ndarray, visits: int, least: int) -> list[int]:
-        """The first ``visits`` leaves, and more until they hold ``least`` vectors of the sample."""
+        """The first ``visits`` leaves that hold vectors, and more until they hold ``least`` of them."""
         found, held = [], 0
         for leaf in self.walk(query):
             if len(found) >= visits and held >= least:
                 break
+            if not self.leaf_sizes[leaf]:
+                continue
             found.append(leaf)
             held += self.leaf_sizes[leaf]
         return found
@@ -126,6 +143,51 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), dtype=float)
 
 
+def _split_leaves(placed: DataFrame, counts: dict[int, int]) -> dict[int, tuple]:
+    """The parts of a tree for each leaf that holds too many vectors, fitted in tasks on about ``PART_SAMPLE`` vectors a part."""
+    shares = [(leaf, PART_SAMPLE * min(MAX_PARTS, n // FINAL_LEAF_VECTORS) / n) for leaf, n in counts.items() if n >= 2 * FINAL_LEAF_VECTORS]
+    if not shares:
+        return {}
+    share = F.broadcast(placed.sparkSession.createDataFrame(shares, "leaf long, share double"))
+    place = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    sample = placed.join(share, "leaf").where(place < F.col("share")).select("leaf", "embedding")
+
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        tree = KMeansTree(np.array(own["embedding"].tolist(), dtype=float), PART_SAMPLE)
+        return pd.DataFrame({"leaf": own["leaf"].iloc[:1], "tree": [pickle.dumps(tree.parts())]})
+
+    return {r.leaf: pickle.loads(r.tree) for r in sample.groupBy("leaf").applyInPandas(fit, "leaf long, tree binary").collect()}
+
+
+def _visits_needed(placed: DataFrame, tree: KMeansTree, queries: DataFrame, recall: float, k: int) -> int:
+    """How many leaves to visit so that some queries find this share of their true ``k`` nearest among all vectors."""
+    chosen = queries.orderBy(F.xxhash64("vec_id", F.lit(2)), "vec_id").limit(CALIBRATION_QUERIES).select("vec_id", "embedding").toArrow()
+    ids, asked = chosen["vec_id"].to_numpy(), _matrix(chosen["embedding"])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query's nearest of the whole task, kept from batch to batch."""
+        best, leaves = np.full((len(ids), k), np.inf), np.full((len(ids), k), -1)
+        for batch in batches:
+            own = _matrix(batch.column("embedding")) if batch.num_rows else asked[:0]
+            squares = np.maximum((own ** 2).sum(1) - 2 * asked @ own.T + (asked ** 2).sum(1)[:, None], 0)
+            squares[batch.column("vec_id").to_numpy() == ids[:, None]] = np.inf
+            both = np.hstack([best, squares])
+            held = np.hstack([leaves, np.broadcast_to(batch.column("leaf").to_numpy(), squares.shape)])
+            order = np.argpartition(both, k - 1, axis=1)[:, :k]
+            best, leaves = np.take_along_axis(both, order, 1), np.take_along_axis(held, order, 1)
+        row, _ = np.nonzero(leaves >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(best[leaves >= 0]), pa.array(leaves[leaves >= 0])], names=["query", "square", "leaf"])
+
+    found = placed.mapInArrow(nearest, "query long, square double, leaf long").where("square < double('infinity')")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("square"))
+    needed = []
+    for query, leaves in found.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("query").agg(F.collect_list("leaf")).collect():
+        full = (leaf for leaf in tree.walk(asked[query]) if tree.leaf_sizes[leaf])
+        place = {leaf: n + 1 for n, leaf in enumerate(full)}
+        needed += [place[x] for x in leaves]
+    return int(np.quantile(needed, recall, method="higher")) if needed else 1
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other vectors found for each row for which ``is_query`` holds.
 
@@ -138,9 +200,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
     sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toArrow()["embedding"]
     if not len(sample):
         return clean.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).where("false")
-    sample = _matrix(sample)
-    tree = KMeansTree(sample)
-    visits = tree.visits_for(sample, recall, k)
+    width = vectors.schema["embedding"].dataType.simpleString()
+    tree = KMeansTree(_matrix(sample))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,6 +209,18 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.leaves_of(_matrix(batch.column("embedding"))))],
                                                  names=["vec_id", "embedding", "leaf"])
 
+    def place_all() -> DataFrame:
+        return clean.mapInArrow(place, f"vec_id long, embedding {width}, leaf long")
+
+    def count_leaves(placed: DataFrame) -> dict[int, int]:
+        return {r.leaf: r.n for r in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+
+    tree.graft(_split_leaves(place_all(), count_leaves(place_all())))
+    placed = materialize(place_all())
+    counts = count_leaves(placed)
+    tree.leaf_sizes = [counts.get(leaf, 0) for leaf in range(len(tree.leaf_sizes))]
+    visits = _visits_needed(placed, tree, clean.where(is_query), recall, k)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = [tree.visited(q, visits, 4 * k) for q in _matrix(batch.column("embedding"))]
@@ -155,11 +228,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, pa.array([x for own in leaves for x in own], pa.int64())],
                                              names=["query_id", "embedding", "leaf"])
 
-    width = vectors.schema["embedding"].dataType.simpleString()
-    placed = materialize(clean.mapInArrow(place, f"vec_id long, embedding {width}, leaf long"))
     queries = materialize(clean.where(is_query).mapInArrow(route, f"query_id long, embedding {width}, leaf long"))
     blocks = lambda n, size: F.ceil(F.col(n) / size).cast("int")
-    # One row a leaf, so never more than the sample has vectors.
+    # One row a leaf.
     sizes = F.broadcast(placed.groupBy("leaf").agg(F.count("*").alias("n")).join(
         queries.groupBy("leaf").agg(F.count("*").alias("q")), "leaf")
         .select("leaf", blocks("n", BLOCK_VECTORS).alias("n"), blocks("q", BLOCK_QUERIES).alias("q")))

@@ -51,3 +51,17 @@ def test_equal_vectors_and_odd_rows(spark):
     compare(vectors, rows, F.col("vec_id") % 5 == 0, [i for i, _ in rows if i % 5 == 0], 1.0)
     compare(vectors.where("vec_id < 3"), rows[:3], F.lit(True), [0, 1, 2], 1.0)
     assert neighbours.nearest_neighbours(vectors.where("vec_id >= 900"), F.lit(True)).collect() == []
+
+
+def test_leaves_stay_small_in_a_larger_table(spark, monkeypatch):
+    # Made-up clusters; the sample behind the upper part of the tree is a small share of them.
+    monkeypatch.setattr(neighbours, "SAMPLE_VECTORS", 400)
+    random = np.random.default_rng(4)
+    points = random.normal(size=(60, 8))[random.integers(0, 60, 12_000)] * 5 + random.normal(size=(12_000, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sizes = []
+    visited = neighbours._visits_needed
+    monkeypatch.setattr(neighbours, "_visits_needed", lambda placed, tree, *rest: sizes.extend(tree.leaf_sizes) or visited(placed, tree, *rest))
+    compare(vectors, rows, F.col("vec_id") % 100 == 0, [*range(0, 12_000, 100)], 0.9)
+    assert sum(sizes) == 12_000 and max(sizes) < 4 * neighbours.FINAL_LEAF_VECTORS
