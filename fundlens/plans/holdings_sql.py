@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what past holdings would have brought."""
 
 # Positive NAVs and factors by date, and each code's value from every date with one.
-_VALUES = """
+VALUES = """
 navs AS (
   SELECT inner_code, CAST(end_date AS DATE) AS d, CAST(max(unit_nv) AS DOUBLE) AS nav FROM net_value
   WHERE end_date IS NOT NULL AND unit_nv > 0 GROUP BY 1, 2),
@@ -14,7 +14,7 @@ vals AS (SELECT p.inner_code, p.d, nav * coalesce(f, 1) AS v FROM priced p ASOF
 """
 
 HOLDING_PERIOD_OUTCOMES_SQL = f"""
-WITH {_VALUES},
+WITH {VALUES},
 last_navs AS (SELECT inner_code, max(d) AS last_nav FROM navs GROUP BY 1),
 holdings AS (
   SELECT n.inner_code, m.months, v.v AS bought, CAST(n.d + to_months(m.months) AS DATE) AS e
@@ -29,7 +29,7 @@ FROM ended GROUP BY 1, 2
 """
 
 PAST_WINNER_BACKTEST_SQL = f"""
-WITH {_VALUES},
+WITH {VALUES},
 codes AS (
   SELECT DISTINCT related_code AS inner_code FROM security_main WHERE inner_code IN (SELECT inner_code FROM fund_basic)
     AND related_code IN (SELECT inner_code FROM fund_archives WHERE fund_type <> '1109')
