@@ -192,6 +192,31 @@ def test_merge_applies_rows_delivered_later_in_the_same_year(spark):
     assert {r["inner_code"] for r in spark.read.parquet(path).collect()} == {1, 3, 9}
 
 
+def test_merge_moves_its_rows_once(spark, monkeypatch):
+    """The merge reads the table it replaces parts of; one shuffle and one sort lead to the write."""
+    import datetime as dt
+
+    from fundlens.plans.publish import merge_deliveries
+    from fundlens.sources import landing
+
+    plans = []
+
+    def write(df, *args, **options):
+        assert not options.get("gather", True)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        overwrite_partitions(df, *args, **options)
+
+    monkeypatch.setattr(landing, "overwrite_partitions", write)
+    nav = frame(spark, "net_value", [dict(id=i, inner_code=1, end_date=dt.datetime(2020, 1 + i % 2, 1), unit_nv=i,
+                                          insert_time=dt.datetime(2020 + i // 2, 3, 1)) for i in range(4)])
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "nav")
+    merge_deliveries(spark, nav, path)
+    assert len(plans) == 2 and "FileScan parquet" in plans[1]
+    for plan in plans:
+        assert plan.count("Exchange rangepartitioning") == 1 and plan.count(" Sort [") == 1
+    assert {r["id"] for r in spark.read.parquet(path).collect()} == {2, 3}
+
+
 def test_short_version_never_becomes_current(spark):
     root = tempfile.mkdtemp(prefix="versions-") + "/t"
     replace_table(spark.createDataFrame([(1,)], "x int"), root, expected_rows=1)
