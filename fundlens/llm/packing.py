@@ -10,6 +10,7 @@ sequence, and no token is padding except where a partition ends.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +33,10 @@ DIMENSIONS = 4
 BITS = 12
 # Text that a task encodes at a time.
 BATCH_BYTES = 4 << 20
+# A chunk that begins and ends as at a cut between two chunks, so others may stand on both sides.
+INNER_CHUNK = re.compile(rb"[\x20\x09-\x0D].*(?:[\x21-\x7E]|[\xC3-\xDF][\x80-\xBF])", re.DOTALL)
+# Punctuation that a byte-level tokenizer never joins to a letter before it.
+MARKS = b".,;:!?*%$#&)\""
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -62,7 +67,7 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def curve_keys(chunks: pa.DictionaryArray, first: np.ndarray, dimensions: int = DIMENSIONS, bits: int = BITS) -> np.ndarray:
     """The Hilbert key of each text's hashed and projected vector of words. Texts without any lie at the centre."""
-    distinct = np.array([c.strip().lower() for c in chunks.dictionary.to_pylist()], dtype=object)
+    distinct = np.array([c.strip().lower() for c in chunks.dictionary.to_numpy(zero_copy_only=False)], dtype=object)
     hashes = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
     counts = np.maximum(np.diff(first), 1)
     points = np.empty((len(first) - 1, dimensions), dtype=np.int64)
@@ -87,28 +92,72 @@ def token_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     begins = np.zeros(len(data), dtype=bool)
     begins[1:] = space[1:] & plain[:-1]
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    before = np.concatenate(([0], np.cumsum(begins, dtype=np.int64)))
-    return binary_array(data, np.flatnonzero(begins)).dictionary_encode(), before[offsets]
+    starts = np.flatnonzero(begins)
+    return binary_array(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> tuple[Tokenizer, RecentResults]:
-    """The tokenizer and its recent results, which a Python worker keeps for its next tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer_json), RecentResults()
+class ChunkEncoder:
+    """Encodes chunks of texts (see ``token_chunks``) with a byte-level tokenizer and keeps recent results.
+
+    The tokenizer's cost for a call exceeds that for a short chunk, so chunks are joined and encoded as one text. As no
+    token spans two of them, the numbers of bytes that the tokens stand for tell where each chunk's tokens end.
+    """
 
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.recent = Tokenizer.from_str(tokenizer_json), RecentResults()
+        special = self.tokenizer.get_added_tokens_decoder()
+        # Tokens have a character for each byte, apart from special ones.
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {i: len(token.content.encode()) for i, token in special.items()}
+        self.sizes = np.zeros(max(sizes, default=0) + 1, dtype=np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
+        self.marks = bytes(set(MARKS) - set("".join(token.content for token in special.values()).encode()))
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8") for t in texts], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encode_new(self, chunks: list[bytes]) -> list[bytes]:
+        inner = [c for c in chunks if INNER_CHUNK.fullmatch(c)]
+        out = {}
+        for at in range(0, len(inner), 10_000):  # the tokenizer's results take much more memory than the ids
+            part = inner[at:at + 10_000]
+            ids, = self._encode([b"".join(part)])
+            ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+            edges = np.cumsum([len(c) for c in part])
+            if ends[-1] == edges[-1]:  # else the tokenizer changes texts first, and its tokens stand for other bytes
+                cuts = [0, *(4 * (np.searchsorted(ends, edges) + 1)).tolist()]
+                out.update((c, ids[a:b]) for c, a, b in zip(part, cuts, cuts[1:]))
+        alone = [c for c in chunks if c not in out]
+        for at in range(0, len(alone), 10_000):
+            out.update(zip(alone[at:at + 10_000], self._encode(alone[at:at + 10_000])))
+        return [out[c] for c in chunks]
+
+    def encode(self, chunks: list[bytes]) -> list[bytes]:
+        """The token ids of each chunk, as 32-bit numbers. Marks that end a word are encoded apart from it."""
+        words = [c.rstrip(self.marks) for c in chunks]
+        cut = []
+        for i in [i for i, (w, c) in enumerate(zip(words, chunks)) if len(w) < len(c)]:
+            if words[i][-1:].isalpha():
+                cut.append(i)
+            else:
+                words[i] = chunks[i]
+        found = self.recent.find(words + [chunks[i][len(words[i]):] for i in cut], self._encode_new)
+        for i, marks in zip(cut, found[len(words):]):
+            found[i] += marks
+        return found[:len(words)]
 
-def encode_chunks(tokenizer: Tokenizer, recent: RecentResults, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and the offsets of each text's ids. Each distinct chunk is encoded once."""
 
-    def encode(new: list[bytes]) -> list[bytes]:
-        out = []
-        for at in range(0, len(new), 10_000):  # the tokenizer's results take much more memory than the ids
-            texts = [c.decode("utf-8") for c in new[at:at + 10_000]]
-            out += [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return out
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The tokenizer and its recent results, which a Python worker keeps for its next tasks."""
+    return ChunkEncoder(tokenizer_json)
+
 
-    own = recent.find(chunks.dictionary.to_pylist(), encode)
+def encode_chunks(encoder: ChunkEncoder, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and the offsets of each text's ids."""
+    own = encoder.encode(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
     sizes, flat = np.array([len(x) // 4 for x in own], dtype=np.int64), np.frombuffer(b"".join(own), dtype="<u4")
     index = chunks.indices.to_numpy()
     lengths = sizes[index]
@@ -125,7 +174,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, number: str, end_token: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, max_bytes=BATCH_BYTES):
             chunks, first = token_chunks(batch.column("text"))
-            ids, ends = encode_chunks(*_encoder(tokenizer_json), chunks, first)
+            ids, ends = encode_chunks(_encoder(tokenizer_json), chunks, first)
             ids = np.insert(ids, ends[1:], end_token).astype(number)
             own = binary_array(ids.view(np.uint8), width * (ends + np.arange(len(ends)))[:-1]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(curve_keys(chunks, first)), own], schema=schema)

@@ -62,15 +62,16 @@ class RecentResults:
         self.newer, self.older, self.size, self.longest = {}, {}, size, longest
 
     def find(self, keys: list[bytes], compute: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
-        """The results of ``keys``; ``compute`` gives those of keys not known yet."""
-        found = [self.newer.get(k) or self.older.get(k) for k in keys]
-        missing = [i for i, x in enumerate(found) if not x]
-        for i, x in zip(missing, compute([keys[i] for i in missing])):
-            found[i] = x
-        self.newer.update((k, x) for k, x in zip(keys, found) if len(k) <= self.longest)
+        """The results of ``keys``, which may repeat; ``compute`` gives those of keys not known yet, each asked for once."""
+        found = list(map(self.newer.get, keys))
+        others = dict.fromkeys(k for k, x in zip(keys, found) if x is None)
+        others = dict(zip(others, map(self.older.get, others)))
+        missing = [k for k, x in others.items() if x is None]
+        others.update(zip(missing, compute(missing)))
+        self.newer.update((k, x) for k, x in others.items() if len(k) <= self.longest)
         if len(self.newer) > self.size:
             self.newer, self.older = {}, self.newer
-        return found
+        return [others[k] if x is None else x for k, x in zip(keys, found)]
 
 
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

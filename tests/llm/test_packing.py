@@ -3,8 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from fundlens.llm import packing
 from tests.conftest import data_dir
@@ -62,3 +64,26 @@ def test_curve_visits_every_cell_by_single_steps():
         keys = packing.hilbert_keys(cells, bits)
         assert sorted(keys) == list(range(len(cells)))
         assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_chunks_are_encoded_once_and_together(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = packing.ChunkEncoder(f.read())
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    # Made-up words, with marks, letters beyond ASCII and a special token.
+    text = "".join(f" word{k}x, Word{k}y! word{k}x é{k}é don't?' a<|endoftext|>b" for k in range(2000)) + " end \n"
+    for _ in range(2):
+        ids, ends = packing.encode_chunks(encoder, *packing.token_chunks(pa.array([text, None, text])))
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == expected * 2 and ends.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
+    assert len(asked) < 10 and b"".join(asked).count(b" word7x") == 1
+
+
+def test_tokenizer_that_changes_texts():
+    """Composed characters have fewer bytes, so the tokens' bytes don't tell where a chunk ends."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.normalizer = NFC()
+    text = "Cafés and résumés, again cafés. Then more"
+    ids, _ = packing.encode_chunks(packing.ChunkEncoder(tokenizer.to_str()), *packing.token_chunks(pa.array([text])))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
