@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.groups import id_bitmap
 from fundlens.llm.words import hashed_words, mix, small_batches
-from fundlens.session import materialize
+from fundlens.session import materialize, shuffles_removed
 from fundlens.tables import read_table
 
 BACKOFF = 0.4
@@ -116,7 +116,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``; other columns are ignored. Words are lower-cased. A null
     text and one without words have ``n_words`` 0, ``log_score`` 0 and a null mean.
     """
-    counts = materialize(gram_counts(docs).where("count > 1 OR gram IS NULL"))
+    with shuffles_removed(docs.sparkSession):  # the count of all pairs shuffles more than what follows
+        counts = materialize(gram_counts(docs).where("count > 1 OR gram IS NULL"))
     total = counts.where("gram IS NULL").select("count").first()
     repeated = counts.where("gram IS NOT NULL")
     most = repeated.orderBy(F.desc("count"), "gram").limit(FREQUENT).toArrow()

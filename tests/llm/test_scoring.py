@@ -42,3 +42,12 @@ def test_scores_without_frequent_counts_are_the_same(spark, monkeypatch):
     usual = {r.doc_id: r.log_score for r in scoring.score_documents(docs).collect()}
     monkeypatch.setattr(scoring, "FREQUENT", 10)  # nearly all counts are joined
     assert {r.doc_id: r.log_score for r in scoring.score_documents(docs).collect()} == pytest.approx(usual, rel=1e-9)
+
+
+def test_counting_runs_with_its_shuffle_files_removed(spark, monkeypatch):
+    name, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before, keep = spark.conf.get(name, None), scoring.materialize
+    monkeypatch.setattr(scoring, "materialize", lambda df: seen.append(spark.conf.get(name, None)) or keep(df))
+    docs = spark.createDataFrame([(1, "a b a b")], "doc_id long, text string")
+    assert scoring.score_documents(docs).count() == 1
+    assert seen == ["true"] and spark.conf.get(name, None) == before
