@@ -5,7 +5,7 @@ micro-batch is handled in ``foreachBatch``:
 
 1. its rows are landed under ``batch_id=<n>`` (overwritten on replay, so a
    restarted batch never lands twice);
-2. the codes it touched are collected as a small DataFrame;
+2. the codes it touched are read from the landed rows as a small DataFrame;
 3. the trailing-return job runs on the landed history of those codes only,
    against the static fund tables, so only funds whose inputs changed are
    recomputed;
@@ -44,18 +44,18 @@ def _tagged(nav_stream: DataFrame, factor_stream: DataFrame) -> DataFrame:
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, static: FundTables, landing: str,
                   store, hash_name: str, rules: ReturnRules = DEFAULT_RULES) -> None:
-    """Land one micro-batch and re-publish the returns of the funds it touches."""
-    batch = batch.persist()
-    try:
-        write_batch(batch.where(F.col("kind") == "nav").select("nav.*"), batch_id, f"{landing}/net_value")
-        write_batch(batch.where(F.col("kind") == "factor").select("factor.*"), batch_id,
-                    f"{landing}/adjusting_factor")
-        touched = batch.select("inner_code").distinct().checkpoint(eager=True)
-    finally:
-        batch.unpersist()
-    nav = read_batches(spark, f"{landing}/net_value", SOURCE_SCHEMAS["net_value"], batch_id).drop("batch_id")
-    factors = read_batches(spark, f"{landing}/adjusting_factor", SOURCE_SCHEMAS["adjusting_factor"],
-                           batch_id).drop("batch_id")
+    """Land one micro-batch and re-publish the returns of the funds it touches.
+
+    The touched codes are read back from the landed rows, one column of them, so no batch is held in memory.
+    """
+    landed = {"nav": f"{landing}/net_value", "factor": f"{landing}/adjusting_factor"}
+    for kind, folder in landed.items():
+        write_batch(batch.where(F.col("kind") == kind).select(f"{kind}.*"), batch_id, folder)
+    codes = [read_batches(spark, folder, "inner_code bigint").where(F.col("batch_id") == batch_id).select("inner_code")
+             for folder in landed.values()]
+    touched = codes[0].unionByName(codes[1]).distinct().checkpoint(eager=True)
+    nav = read_batches(spark, landed["nav"], SOURCE_SCHEMAS["net_value"], batch_id).drop("batch_id")
+    factors = read_batches(spark, landed["factor"], SOURCE_SCHEMAS["adjusting_factor"], batch_id).drop("batch_id")
     t = static.replace(net_value=nav.join(touched, "inner_code", "left_semi"),
                        adjusting_factor=factors.join(touched, "inner_code", "left_semi"))
     pairs = return_pairs(fund_trailing_return(t, rules)).checkpoint(eager=True)

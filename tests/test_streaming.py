@@ -10,7 +10,7 @@ from fundlens.plans.publish import publish_returns
 from fundlens.sources.hashes import FolderHashStore
 from fundlens.streaming.nav import (iopv_minute_bars, latest_nav, read_bars, read_latest, read_table_stream,
                                     start_upsert_stream)
-from fundlens.streaming.refresh import start_return_refresh
+from fundlens.streaming.refresh import _tagged, refresh_batch, start_return_refresh
 from fundlens.tables import FundTables
 from tests.frames import frame
 from tests.test_returns_golden import _rows
@@ -86,6 +86,19 @@ def test_return_refresh_equals_batch_publish(spark):
     assert streamed == batch and len(batch) == 15
 
 
+def test_refresh_lands_a_batch_without_caching_it(spark, monkeypatch):
+    rows = _rows()
+    static = FundTables(**{k: frame(spark, k, v) for k, v in rows.items()})
+    root = tempfile.mkdtemp(prefix="refresh-batch-")
+    batch = _tagged(static.net_value, static.adjusting_factor)
+    cached = []
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: cached.append(df) or df)
+    refresh_batch(spark, batch, 0, static, os.path.join(root, "landing"), FolderHashStore(os.path.join(root, "hash")), "h")
+    assert not cached
+    for table in ("net_value", "adjusting_factor"):
+        assert spark.read.parquet(os.path.join(root, "landing", table)).count() == len(rows[table])
+
+
 def test_compaction_keeps_the_state_and_later_updates_win(spark):
     from fundlens.streaming.upserts import compact, current_state, write_batch
 
