@@ -31,6 +31,8 @@ BLANK = "▁"
 LONG_WORD = 32
 # Text that a task encodes at a time.
 BATCH_BYTES = 4 << 20
+# Ids that a task decodes at a time; each takes some 50 bytes while it is worked on.
+BATCH_IDS = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -198,7 +200,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
-        for batch in small_batches(batches, "ids"):
+        for batch in small_batches(batches, "ids", BATCH_IDS):
             ids = batch.column("ids")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, table.decode(ids)], names=["doc_id", "ids", "text"])
 

@@ -98,3 +98,19 @@ def test_decoding_of_any_ids():
     ids = pa.array([None, a, [], a + [half], [half, table.bytes[0xA9]] + a], pa.list_(pa.int32()))
     assert table.decode(ids).to_pylist() == ["", "a", "", "a\ufffd", "é a"]
     assert table.decode(ids[1:2]).to_pylist() == ["a"]
+
+
+def test_decoding_works_on_part_of_a_large_batch_at_a_time():
+    """A task's memory grows with the ids that it decodes together."""
+    class Rows:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    ids = pa.ListArray.from_arrays(pa.array(range(0, 2_000_001, 100_000), pa.int32()), pa.array([1000] * 2_000_000, pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), ids], names=["doc_id", "ids"])
+    decoded = list(pieces.decode_documents(Rows(), MODEL)(iter([batch])))
+    assert max(len(b.column("ids").flatten()) for b in decoded) <= 1_000_000
+    assert [i for b in decoded for i in b.column("doc_id").to_pylist()] == list(range(20))
