@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
+# Text whose shingles are computed at a time; the arrays for it take some thirty times as much memory.
+SHINGLE_BYTES = 1 << 20
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Bytes of the characters between terms: ASCII ones other than letters and digits.
@@ -131,14 +133,12 @@ def shingle_hashes(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its lower-cased n-word shingles."""
-    hashes, first = hashed_words(texts, lower=True)
-    if not len(hashes):
-        yield from (np.zeros(0, dtype=np.uint64) for _ in range(len(texts)))
-        return
-    windows = shingle_hashes(hashes, n) if len(hashes) >= n else None
-    for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
-        if end - start >= n:
-            own = np.sort(windows[start:end - n + 1])
-            yield own[np.concatenate(([True], own[1:] != own[:-1]))]
-        else:
-            yield shingle_hashes(hashes[start:end], n)
+    for part in small_batches([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=SHINGLE_BYTES):
+        hashes, first = hashed_words(part.column("text"), lower=True)
+        windows = shingle_hashes(hashes, n) if len(hashes) >= n else None
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+            if end - start >= n:
+                own = np.sort(windows[start:end - n + 1])
+                yield own[np.concatenate(([True], own[1:] != own[:-1]))]
+            else:
+                yield shingle_hashes(hashes[start:end], n)

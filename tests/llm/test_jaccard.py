@@ -2,8 +2,13 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from fundlens.llm import jaccard
+from fundlens.llm.words import shingle_sets
 from tests.conftest import data_dir
 
 
@@ -77,3 +82,18 @@ def test_one_document_of_a_group_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicate_groups(docs).collect() == []
+
+
+def test_memory_for_shingles_does_not_grow_with_the_batch():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["red", "Green", "blue", "é"], k=n)) for n in (0, 3, 5, 4000) * 500]  # made-up texts
+    batch = pa.array(texts)
+    tracemalloc.start()
+    for _ in shingle_sets(batch):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 8e6 and peak < 8 * batch.nbytes
+    some = slice(400, 440)
+    for own, text in zip(list(shingle_sets(batch))[some], texts[some]):
+        assert np.array_equal(own, next(shingle_sets(pa.array([text]))))
